@@ -7,10 +7,11 @@ map-side partial step, which also absorbs a hot id cheaply.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from textflock.functions import messages as M, text as TX
 from textflock.operators.ordering import global_row_number
+from textflock.operators.running import prior_max
 from textflock.sources.tables import read_table
 
 
@@ -99,13 +100,13 @@ def payload_mismatch(spark: SparkSession, root: str) -> DataFrame:
 def late_messages(spark: SparkSession, root: str, lateness_seconds: int = 600) -> DataFrame:
     """Messages published well before messages that reached their partition earlier.
 
-    A running maximum over each partition in offset order: a window
-    partitioned by bus partition, so the sort is spread over partitions.
+    Arrival order is the offset within a bus partition; the maximum publish
+    time of earlier offsets comes from ``prior_max``, which bounds every
+    window by an offset bucket, so a hot bus partition is still spread over
+    many tasks.
     """
     msgs = distinct_messages(spark, root).select("message_id", "partition", "offset", "publish_time")
-    w = (Window.partitionBy("partition").orderBy("offset")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    prior = msgs.withColumn("prior_max", F.max("publish_time").over(w))
+    prior = prior_max(msgs, ["partition"], "offset", "publish_time")
     lag = F.unix_micros("prior_max") - F.unix_micros("publish_time")
     return (prior.where(lag > lateness_seconds * 1_000_000)
             .select("message_id", "partition", "offset", "publish_time",
@@ -118,7 +119,7 @@ w AS (SELECT *, max(publish_time) OVER (PARTITION BY "partition" ORDER BY "offse
          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM d)
 SELECT message_id, "partition", "offset", publish_time,
        ((epoch_us(prior_max) - epoch_us(publish_time)) // 1000000)::BIGINT AS lag_seconds
-FROM w WHERE epoch_us(prior_max) - epoch_us(publish_time) > 600 * 1000000
+FROM w WHERE epoch_us(prior_max) - epoch_us(publish_time) > 600::BIGINT * 1000000
 """
 
 
