@@ -59,3 +59,39 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/textflock/{name}-{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executors' Python workers.
+
+    Jobs that run Python kernels call this first.  The package is zipped
+    into the checkpoint folder and added with ``addPyFile`` once per
+    context; a deployment that already ships it (``--py-files``) is not
+    affected.
+    """
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_textflock_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = f"{checkpoint_root(spark)}/textflock-pkg-{uuid.uuid4().hex}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
+    sc._textflock_shipped = True
