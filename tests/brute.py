@@ -35,3 +35,49 @@ def fold(items, limit):
 def unit(v):
     norm = math.sqrt(sum(float(x) * float(x) for x in v))
     return [float(x) / norm for x in v]
+
+
+def stable_ids_by_rules(rows):
+    """rows: (run_id, step, doc_uuid, first_seq, cluster), distinct.
+
+    Returns {(run_id, step, doc_uuid): id} following the history-list rules
+    literally: visit clusters by earliest document; exact set keeps its id;
+    else the first subset entry in history order is moved to the end; else
+    a new id is appended.
+    """
+    out = {}
+    runs = {}
+    for r in rows:
+        runs.setdefault(r[0], {}).setdefault(r[1], []).append(r)
+    counter = 0
+    for run, steps in runs.items():
+        history = []  # list of [frozenset, id]
+        for step in sorted(steps):
+            clusters = {}
+            for _, _, doc, seq, label in steps[step]:
+                clusters.setdefault(label, []).append((seq, doc))
+            for label, members in sorted(clusters.items(), key=lambda kv: min(kv[1])):
+                members_set = frozenset(d for _, d in members)
+                exact = next((e for e in history if e[0] == members_set), None)
+                if exact is not None:
+                    cid = exact[1]
+                else:
+                    sub = next((e for e in history if e[0] <= members_set), None)
+                    if sub is not None:
+                        history.remove(sub)
+                        cid = sub[1]
+                    else:
+                        counter += 1
+                        cid = f"id{counter}"
+                    history.append([members_set, cid])
+                for _, d in members:
+                    out[(run, step, d)] = cid
+    return out
+
+
+def canonical(assign, first_seq):
+    """Rename ids per run by (step first seen, earliest member then)."""
+    first = {}
+    for (run, step, doc), cid in sorted(assign.items(), key=lambda kv: (kv[0][1], first_seq[kv[0]])):
+        first.setdefault((run, cid), (step, doc))
+    return {k: first[(k[0], cid)] for k, cid in assign.items()}
