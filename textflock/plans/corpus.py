@@ -286,6 +286,20 @@ def published_messages(spark: SparkSession, root: str, split: str = "train",
     return encode_messages_df(cut).select("post_id", "uuid", "text", "payload", "attributes")
 
 
+def publish_corpus(spark: SparkSession, root: str, out: str | None = None, split: str = "train",
+                   categories: Sequence[str] | None = None, limit: int | None = None) -> DataFrame:
+    """The producer end to end: build the messages and write them to ``out``.
+
+    Ids come from the post id, so a rerun writes the same messages; the
+    folder is overwritten as a whole.  Returns the written messages.
+    """
+    from textflock.session import scratch_dir
+    from textflock.sources.sinks import write_messages
+    out = out or scratch_dir(spark, "published-messages")
+    write_messages(published_messages(spark, root, split, categories, limit), out)
+    return spark.read.parquet(out)
+
+
 PUBLISH_CORPUS_SQL = r"""
 WITH p AS (SELECT DISTINCT * FROM posts),
 k AS (SELECT p.post_id, p.raw_text AS t FROM p

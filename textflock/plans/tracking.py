@@ -223,3 +223,20 @@ def latest_cluster_of_document(spark: SparkSession, root: str) -> DataFrame:
             .select("run_id", "doc_uuid", "cluster_id",
                     F.coalesce(F.col("last_other") + 1, F.col("first_step")).alias("since_step"),
                     "cluster_size"))
+
+
+CHANGE_FEED_COLUMNS = ["run_id", "step", "cluster_id", "first_doc", "updates", "size", "members"]
+
+
+def replay_change_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replay every run and write its change feed, partitioned by step.
+
+    Each step's records replace that step's partition, so a replay that
+    stopped half way and ran again leaves every emission exactly once.
+    """
+    from textflock.session import scratch_dir
+    from textflock.sources.sinks import overwrite_partitions
+    out = out or scratch_dir(spark, "change-feed")
+    feed = replay_change_feed_df(spark, root).select(*CHANGE_FEED_COLUMNS)
+    overwrite_partitions(feed, out, ["step"])
+    return spark.read.schema(feed.schema).parquet(out).select(*CHANGE_FEED_COLUMNS)
