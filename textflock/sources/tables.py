@@ -25,7 +25,20 @@ def read_stream(spark: SparkSession, root: str, name: str,
     live in the query checkpoint, so a restarted query neither loses nor
     repeats input.
     """
+    return read_stream_path(spark, table_path(root, name), name, max_files_per_trigger)
+
+
+def read_stream_path(spark: SparkSession, path: str, name: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over ``path``: a folder of Parquet files or a single file.
+
+    A file source watches a folder, so a single file is read through a glob
+    that matches exactly that file.  Extra partition columns of a landing
+    folder are dropped; the declared columns are returned.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, name))
+    if path.endswith(".parquet") and not path.endswith("/"):
+        path = path[:-1] + "[" + path[-1] + "]"
+    return reader.parquet(path).select(*SCHEMAS[name].fieldNames())
