@@ -165,3 +165,20 @@ def birch_fit(spark: SparkSession, root: str, threshold: float = V.DEFAULT_THRES
     usable = usable_vectors(spark, root).select("seq", "unit")
     return global_fit(usable, threshold, shards, fan_in).select(
         "subcluster", "n", "ls", "ss", "radius")
+
+
+def similar_document_pairs(spark: SparkSession, root: str, min_cosine: float = 0.98) -> DataFrame:
+    """Exact near-duplicate pairs of latest document vectors within each feed."""
+    from textflock.operators.similarity import similar_pairs
+    docs = latest_documents(spark, root)
+    pairs = similar_pairs(docs, "feed_id", "doc_uuid", "unit", min_cosine)
+    return pairs.select(F.col("key").alias("feed_id"), "doc_a", "doc_b", "cosine")
+
+
+def approx_similar_document_pairs(spark: SparkSession, root: str,
+                                  min_cosine: float = 0.98) -> DataFrame:
+    """Near-duplicate pairs from random-hyperplane buckets, each verified exactly."""
+    from textflock.operators.similarity import approx_similar_pairs
+    docs = latest_documents(spark, root)
+    pairs = approx_similar_pairs(docs, "feed_id", "doc_uuid", "unit", V.DEFAULT_DIM, min_cosine)
+    return pairs.select(F.col("key").alias("feed_id"), "doc_a", "doc_b", "cosine")
