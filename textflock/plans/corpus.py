@@ -218,6 +218,30 @@ FROM h
 """
 
 
+_CLEAN_CTE = r"""
+h1 AS (SELECT post_id, t, instr(t, chr(10) || chr(10)) AS a,
+              instr(t, chr(10) || chr(13) || chr(10)) AS b FROM k),
+h AS (SELECT post_id,
+  CASE WHEN starts_with(t, chr(10)) THEN substring(t, 2)
+       WHEN starts_with(t, chr(13) || chr(10)) THEN substring(t, 3)
+       WHEN t = '' OR t = chr(13) THEN ''
+       WHEN a > 0 AND (b = 0 OR a < b) THEN substring(t, a + 2)
+       WHEN b > 0 THEN substring(t, b + 3)
+       WHEN ends_with(t, chr(10)) OR ends_with(t, chr(10) || chr(13)) THEN ''
+       ELSE t END AS t FROM h1),
+f1 AS (SELECT post_id, t, string_split(t, chr(10)) AS lines FROM h),
+f2 AS (SELECT post_id, t, lines, list_filter(range(1, len(lines) + 1),
+              lambda i: regexp_full_match(lines[i], '-{2,} *\r?')) AS seps FROM f1),
+f AS (SELECT post_id, CASE WHEN len(seps) = 0 THEN t
+                      ELSE array_to_string(lines[1:seps[-1] - 1], chr(10)) END AS t FROM f2),
+q AS (SELECT post_id, array_to_string(list_filter(string_split(t, chr(10)),
+        lambda x: NOT (starts_with(x, '>') OR regexp_matches(x, '(writes:|wrote:)[ \r]*$'))),
+        chr(10)) AS t FROM f)"""
+
+CLEAN_POSTS_SQL = ("WITH k AS (SELECT DISTINCT post_id, raw_text AS t FROM posts)," + _CLEAN_CTE
+                   + "\nSELECT post_id, t AS text FROM q\n")
+
+
 def take_first(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The first ``n`` training posts by post id, cleaned: the demo slice.
 
@@ -230,6 +254,12 @@ def take_first(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
                         F.row_number().over(Window.orderBy("post_id")).cast("int").alias("rank"))
 
 
+TAKE_FIRST_SQL = ("WITH k AS (SELECT DISTINCT post_id, raw_text AS t FROM posts WHERE split = 'train'"
+                  " ORDER BY post_id LIMIT 10)," + _CLEAN_CTE
+                  + "\nSELECT post_id, t AS text, row_number() OVER (ORDER BY post_id)::INT AS rank"
+                    " FROM q\n")
+
+
 def text_digest(col="raw_text"):
     """SHA-256 of the UTF-8 bytes: equal exactly when the texts are equal."""
     return F.sha2(F.col(col) if isinstance(col, str) else col, 256)
@@ -253,6 +283,18 @@ def corpus_profile(spark: SparkSession, root: str) -> DataFrame:
         F.sum(TX.code_points("raw_text")).cast("long").alias("chars"))
 
 
+CORPUS_PROFILE_SQL = ("WITH p AS (SELECT DISTINCT * FROM posts), k AS (SELECT post_id, raw_text AS t"
+                      " FROM p)," + _CLEAN_CTE + r""",
+s AS (SELECT raw_text FROM p GROUP BY raw_text HAVING count(*) > 1)
+SELECT lower(trim(p.group_name)) AS category, p.split, count(*) AS posts,
+       count(*) FILTER (WHERE regexp_full_match(q.t, '\s*')) AS empty_after_cleaning,
+       count(*) FILTER (WHERE s.raw_text IS NOT NULL) AS crossposted,
+       sum(length(p.raw_text))::BIGINT AS chars
+FROM p JOIN q USING (post_id) LEFT JOIN s ON s.raw_text = p.raw_text
+GROUP BY ALL
+""")
+
+
 def crossposted_texts(spark: SparkSession, root: str) -> DataFrame:
     """Texts shared by two or more post ids, identified by their smallest id."""
     posts = with_category(distinct_posts(spark, root)).select(
