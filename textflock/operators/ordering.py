@@ -20,14 +20,13 @@ def global_row_number(df: DataFrame, order_by: Sequence[str], name: str = "seq",
     ``order_by`` must be a total order (end it with a unique column).
     """
     spark = df.sparkSession
-    from textflock.session import checkpoint_root
-    checkpoint_root(spark)
+    from textflock.session import materialize
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = (df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_pos", F.monotonically_increasing_id()
                            - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
-    ordered = ordered.checkpoint(eager=True)
+    ordered = materialize(ordered, "numbered")
     counts = {r["_part"]: r["n"] for r in
               ordered.groupBy("_part").agg(F.count("*").alias("n")).collect()}
     offsets, running = {}, start

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from textflock.functions import vectors as V
 from textflock.operators import assign as A, birch as B
 from textflock.plans.vectors import feed_thresholds, usable_vectors, with_threshold
+from textflock.session import materialize
 from textflock.sources.tables import read_table
 
 SWEEP_THRESHOLDS = (0.5, 0.6, 0.7, 0.85)
@@ -65,8 +66,8 @@ def latest_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_clusters(spark: SparkSession, root: str, strategy: str = "auto") -> DataFrame:
     """Every document labelled with the nearest final subcluster of its feed."""
-    model = birch_fit_keyed(spark, root).select(
-        "feed_id", "subcluster", V.centroid().alias("centroid")).checkpoint(eager=True)
+    model = materialize(birch_fit_keyed(spark, root).select(
+        "feed_id", "subcluster", V.centroid().alias("centroid")), "feed-model")
     docs = latest_documents(spark, root)
     out = A.nearest_centroid(docs, model, ["feed_id"], point_id=["doc_uuid"], vector="unit",
                              centroid_id="subcluster", centroid="centroid", strategy=strategy)
@@ -149,7 +150,8 @@ def global_fit(usable: DataFrame, threshold: float = V.DEFAULT_THRESHOLD, shards
     """
     sharded = usable.withColumn("_shard", F.pmod(F.col("seq"), F.lit(shards)))
     shard_models = B.fit_vectors(sharded, ["_shard"], ["seq"], "unit", threshold)
-    model = B.merge_rounds(shard_models, "_shard", ["subcluster"], threshold, fan_in=fan_in)
+    model = B.merge_rounds(shard_models, "_shard", ["subcluster"], threshold, fan_in=fan_in,
+                           groups=shards)
     if previous is not None:
         both = (previous.select(F.lit(0).cast("long").alias("_g"), "subcluster", "n", "ls", "ss")
                 .unionByName(model.select(F.lit(1).cast("long").alias("_g"), "subcluster", "n",

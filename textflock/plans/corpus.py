@@ -14,9 +14,16 @@ ID_NAMESPACE = "textflock/post"
 
 # ---------------------------------------------------------------- building blocks
 
-def distinct_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Posts with exact repeated rows counted once (copies share post_id)."""
-    return read_table(spark, root, "posts").dropDuplicates(["post_id"])
+def distinct_posts(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
+    """Posts with exact repeated rows counted once (copies share post_id).
+
+    Copies are whole-row equal, so a filter on ``split`` is applied before
+    the de-duplication, where it reaches the Parquet scan.
+    """
+    posts = read_table(spark, root, "posts")
+    if split is not None:
+        posts = posts.where(F.col("split") == split)
+    return posts.dropDuplicates(["post_id"])
 
 
 def categories_table(spark: SparkSession, root: str,
@@ -41,10 +48,10 @@ def with_category(posts: DataFrame) -> DataFrame:
     return posts.withColumn("category", TX.normalize_group("group_name"))
 
 
-def scan_corpus_split(spark: SparkSession, root: str,
-                      categories: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def scan_corpus_split(spark: SparkSession, root: str, categories: Sequence[str] | None = None,
+                      split: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(kept, rejects): posts of known categories with their target; the rest."""
-    posts = with_category(distinct_posts(spark, root))
+    posts = with_category(distinct_posts(spark, root, split))
     cats = F.broadcast(categories_table(spark, root, categories))
     kept = posts.join(cats, "category", "inner").select(
         "post_id", "category", "target", "split", F.col("raw_text").alias("text"))
@@ -84,7 +91,7 @@ def filter_corpus(spark: SparkSession, root: str, split: str = "train",
     With no list, every category found in the posts is kept.  The filter on
     ``split`` is pushed to the Parquet scan.
     """
-    posts = with_category(distinct_posts(spark, root).where(F.col("split") == split))
+    posts = with_category(distinct_posts(spark, root, split))
     if categories is not None:
         wanted = sorted({c.strip().lower() for c in categories})
         posts = posts.where(F.col("category").isin(wanted))
@@ -245,11 +252,15 @@ CLEAN_POSTS_SQL = ("WITH k AS (SELECT DISTINCT post_id, raw_text AS t FROM posts
 def take_first(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The first ``n`` training posts by post id, cleaned: the demo slice.
 
-    ``orderBy(...).limit(n)`` plans as a top-n (TakeOrderedAndProject), so
-    only ``n`` rows per partition ever move; cleaning runs on those rows only.
+    The ``n`` smallest distinct ids come from an id-only projection
+    (``orderBy(...).limit(n)`` plans as a top-n, so only ids move); those
+    ``n`` rows are then read with their text, broadcast-joined by a list of
+    ``n`` ids, and only they are cleaned.
     """
-    first = (distinct_posts(spark, root).where(F.col("split") == "train")
-             .select("post_id", "raw_text").orderBy("post_id").limit(n))
+    train = read_table(spark, root, "posts").where(F.col("split") == "train")
+    first_ids = train.select("post_id").distinct().orderBy("post_id").limit(n)
+    first = train.join(F.broadcast(first_ids), "post_id", "left_semi") \
+        .select("post_id", "raw_text").dropDuplicates(["post_id"])
     return first.select("post_id", TX.clean_text("raw_text").alias("text"),
                         F.row_number().over(Window.orderBy("post_id")).cast("int").alias("rank"))
 
@@ -319,8 +330,7 @@ def published_messages(spark: SparkSession, root: str, split: str = "train",
                        categories: Sequence[str] | None = None,
                        limit: int | None = None) -> DataFrame:
     """The producer's messages: filter, clean, cut to 140, id, flatten, encode."""
-    posts, _ = scan_corpus_split(spark, root, categories)
-    kept = posts.where(F.col("split") == split)
+    kept, _ = scan_corpus_split(spark, root, categories, split)
     if limit is not None:
         kept = kept.orderBy("post_id").limit(limit)
     cut = kept.select("post_id", TX.truncate(TX.clean_text("text"), TX.PUBLISH_CHARS).alias("text"),

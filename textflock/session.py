@@ -95,3 +95,17 @@ def ship_package(spark: SparkSession) -> None:
         out.close()
     sc.addPyFile(target)
     sc._textflock_shipped = True
+
+
+def materialize(df, name: str):
+    """Write ``df`` under the checkpoint root and return it read back.
+
+    This cuts lineage like ``checkpoint()`` but costs one job: an eager
+    reliable checkpoint computes its input once to count it and again to
+    write it.  The table lives in shared storage, so later stages survive
+    the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
