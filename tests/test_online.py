@@ -4,7 +4,7 @@ import math
 import os
 import tempfile
 
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from tests.brute import online_keyed_by_rules
 from tests.helpers import assert_same, duck
@@ -63,8 +63,7 @@ def _land(spark, root, table, drops, key):
     src = tempfile.mkdtemp(prefix="textflock-land-")
     df = spark.read.parquet(os.path.join(root, f"{table}.parquet"))
     n = df.count()
-    ordered = df.withColumn("_r", F.row_number().over(
-        __import__("pyspark.sql.window", fromlist=["Window"]).Window.orderBy(key)))
+    ordered = df.withColumn("_r", F.row_number().over(Window.orderBy(key)))
     size = (n + drops - 1) // drops
     for i in range(drops):
         ordered.where((F.col("_r") > i * size) & (F.col("_r") <= (i + 1) * size)).drop("_r") \

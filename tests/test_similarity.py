@@ -70,3 +70,12 @@ def test_approx_pairs_are_true_and_recall_is_high(spark):
     assert len(keys) >= 0.9 * len(exact)
     vec = {d: np.asarray(v) for _, d, v in points}
     assert all(abs(r.cosine - float(vec[r.doc_a] @ vec[r.doc_b])) < 1e-9 for r in got)
+
+
+def test_join_cells_agree_with_broadcast_cells(spark):
+    points = _planted(n_keys=2, n=200)
+    df = spark.createDataFrame(points, "k long, d string, v array<double>")
+    a = similar_pairs(df, "k", "d", "v", 0.98, cell_target=30, block=32)
+    b = similar_pairs(df, "k", "d", "v", 0.98, cell_target=30, block=32, max_broadcast_bytes=0)
+    key = lambda x: sorted((r.key, r.doc_a, r.doc_b) for r in x.collect())
+    assert key(a) == key(b) and len(key(a)) > 0
