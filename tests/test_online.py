@@ -121,3 +121,24 @@ def test_global_feed_one_row_batches_equal_keyed(spark):
     keyed = online_cluster_keyed_df(_angles(spark, angles))
     want = sorted((r.step, r.first_doc, r.updates, r.size, tuple(r.members)) for r in keyed.collect())
     assert got == want
+
+
+def test_keyed_stream_over_drops_equals_batch_fold(spark, root):
+    from textflock.plans.vectors import feed_thresholds
+    from textflock.sources.tables import read_stream_path
+    from textflock.streaming.online_keyed import online_cluster_keyed_stream
+    from textflock.functions import vectors as V
+    src = _land(spark, root, "doc_vectors", 3, "seq")
+    out = tempfile.mkdtemp(prefix="textflock-keyed-")
+    stream = read_stream_path(spark, src, "doc_vectors", 1)
+    status = V.quality_status("embedding", "model_version")
+    usable = (stream.where((status == "ok") & F.col("feed_id").isNotNull())
+              .join(feed_thresholds(spark, root), "feed_id", "left")
+              .select("seq", "doc_uuid", "feed_id", V.unit_vector("embedding").alias("unit"),
+                      F.coalesce("threshold", F.lit(0.7)).alias("threshold")))
+    online_cluster_keyed_stream(usable, out)
+    got = spark.read.parquet(f"{out}/feed")
+    batch = online_cluster_keyed_df(usable_vectors(spark, root))
+    key = lambda df: sorted((r.feed_id, r.step, r.seq, r.cluster_id, r.updates, r.size,
+                             tuple(r.members)) for r in df.collect())
+    assert key(got) == key(batch)
