@@ -23,3 +23,9 @@ def root():
 def odd_root():
     """A small copy of the tables with nulls, repeated rows and repeated keys."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def any_root(request):
+    """The sf0.01 tables and the odd copy, in turn."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)

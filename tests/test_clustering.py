@@ -19,10 +19,10 @@ def _usable_by_feed(spark, root):
     return by_feed
 
 
-def test_birch_fit_keyed_matches_plain_fold(spark, root):
-    got = {(r.feed_id, r.subcluster): r for r in CL.birch_fit_keyed(spark, root).collect()}
+def test_birch_fit_keyed_matches_plain_fold(spark, any_root):
+    got = {(r.feed_id, r.subcluster): r for r in CL.birch_fit_keyed(spark, any_root).collect()}
     expected, limits = {}, {}
-    for feed, rows in _usable_by_feed(spark, root).items():
+    for feed, rows in _usable_by_feed(spark, any_root).items():
         items = [(1, r.unit, sum(x * x for x in r.unit), r.seq) for r in rows]
         limits[feed] = rows[0].threshold
         for j, (n, ls, ss, _) in enumerate(fold(items, rows[0].threshold)):
@@ -51,10 +51,10 @@ def test_threshold_rule_edges(spark):
     assert [counts[i] for i in range(len(cases))] == [c for _, c in cases]
 
 
-def test_merge_cluster_features_matches_plain_fold(spark, root):
-    cf = read_table(spark, root, "cluster_features").collect()
-    feeds = {r.feed_id: (r.radius_threshold or 0.7) for r in read_table(spark, root, "feeds").collect()}
-    got = {(r.feed_id, r.merged): r for r in CL.merge_cluster_features(spark, root).collect()}
+def test_merge_cluster_features_matches_plain_fold(spark, any_root):
+    cf = read_table(spark, any_root, "cluster_features").collect()
+    feeds = {r.feed_id: (r.radius_threshold or 0.7) for r in read_table(spark, any_root, "feeds").collect()}
+    got = {(r.feed_id, r.merged): r for r in CL.merge_cluster_features(spark, any_root).collect()}
     by_feed = {}
     for r in sorted(cf, key=lambda r: (r.shard_id, r.subcluster, r.summary_id)):
         by_feed.setdefault(r.feed_id, []).append((r.n, r.ls, r.ss, r.summary_id))
@@ -67,12 +67,12 @@ def test_merge_cluster_features_matches_plain_fold(spark, root):
     assert count == len(got)
 
 
-def test_assign_clusters_is_nearest_final_subcluster(spark, root):
+def test_assign_clusters_is_nearest_final_subcluster(spark, any_root):
     model = {}
-    for r in CL.birch_fit_keyed(spark, root).collect():
+    for r in CL.birch_fit_keyed(spark, any_root).collect():
         model.setdefault(r.feed_id, []).append((r.subcluster, [x / r.n for x in r.ls]))
-    docs = {r.doc_uuid: r for r in CL.latest_documents(spark, root).collect()}
-    got = CL.assign_clusters(spark, root).collect()
+    docs = {r.doc_uuid: r for r in CL.latest_documents(spark, any_root).collect()}
+    got = CL.assign_clusters(spark, any_root).collect()
     assert len(got) == len(docs)
     for r in got:
         d = docs[r.doc_uuid]

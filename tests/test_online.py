@@ -39,8 +39,8 @@ def test_repeated_id_is_fitted_again_but_silent(spark):
     assert sorted(got) == [(1, 1, ["a"]), (3, 2, ["a", "b"])]
 
 
-def test_keyed_matches_plain_statement(spark, root):
-    usable = usable_vectors(spark, root)
+def test_keyed_matches_plain_statement(spark, any_root):
+    usable = usable_vectors(spark, any_root)
     rows = usable.select("feed_id", "seq", "doc_uuid", "unit", "threshold").collect()
     by_feed = {}
     for r in sorted(rows, key=lambda r: r.seq):

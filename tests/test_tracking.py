@@ -15,10 +15,10 @@ def _rule_ids(spark, root):
     return canonical(stable_ids_by_rules(rows), first_seq), first_seq
 
 
-def test_stable_ids_match_rules_up_to_renaming(spark, root):
-    want, first_seq = _rule_ids(spark, root)
+def test_stable_ids_match_rules_up_to_renaming(spark, any_root):
+    want, first_seq = _rule_ids(spark, any_root)
     got = {(r.run_id, r.step, r.doc_uuid): r.cluster_id
-           for r in TR.stable_cluster_ids(spark, root).collect()}
+           for r in TR.stable_cluster_ids(spark, any_root).collect()}
     assert canonical(got, first_seq) == want
 
 
@@ -49,8 +49,8 @@ def test_worked_example(spark):
     assert final == sorted([(A, 3), (C, 3), (B, 5)])
 
 
-def test_change_feed_matches_rules(spark, root):
-    want, first_seq = _rule_ids(spark, root)
+def test_change_feed_matches_rules(spark, any_root):
+    want, first_seq = _rule_ids(spark, any_root)
     by_step = {}
     for (run, step, doc), cid in want.items():
         by_step.setdefault((run, step), {})[doc] = cid
@@ -64,7 +64,7 @@ def test_change_feed_matches_rules(spark, root):
             expected.add((run, step, members[0][1], counts[(run, cid)], len(members),
                           tuple(d for _, d in members)))
     got = {(r.run_id, r.step, r.first_doc, r.updates, r.size, tuple(r.members))
-           for r in TR.replay_change_feed_df(spark, root).collect()}
+           for r in TR.replay_change_feed_df(spark, any_root).collect()}
     assert got == expected
 
 
