@@ -1,6 +1,5 @@
 """Near-duplicate search: exact against brute force, approximate precision and recall."""
 
-import random
 
 import numpy as np
 
