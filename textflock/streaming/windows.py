@@ -17,8 +17,8 @@ from textflock.functions import messages as M
 from textflock.functions.vectors import quality_status
 from textflock.session import scratch_dir
 from textflock.sources.tables import read_stream, read_stream_path
-from textflock.streaming.runner import (read_earlier_batches, run_until_caught_up,
-                                        write_batch_partition)
+from textflock.streaming.ingest import without_redeliveries
+from textflock.streaming.runner import run_until_caught_up, write_batch_partition
 
 MESSAGE_KEYS = T.StructType([
     T.StructField("message_id", T.StringType()), T.StructField("feed", T.StringType()),
@@ -38,10 +38,7 @@ def message_rate_stream(stream: DataFrame, out: str) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
         keys = batch.select("message_id", F.col("ordering_key").alias("feed"),
                             F.window("publish_time", "1 hour")["start"].alias("window_start"),
-                            M.attribute("uuid").alias("uuid")).dropDuplicates(["message_id"])
-        earlier = read_earlier_batches(spark, f"{out}/keys", MESSAGE_KEYS, batch_id)
-        if earlier is not None:
-            keys = keys.join(earlier.select("message_id"), "message_id", "left_anti")
+                            M.attribute("uuid").alias("uuid"))
         write_batch_partition(keys, f"{out}/keys", batch_id)
         upto = spark.read.schema(MESSAGE_KEYS).parquet(f"{out}/keys").where(
             F.col("batch_id") <= batch_id)
@@ -51,7 +48,7 @@ def message_rate_stream(stream: DataFrame, out: str) -> None:
                                            "left_semi"))
         write_batch_partition(updated, f"{out}/updates", batch_id)
 
-    run_until_caught_up(stream, handle, f"{out}/_checkpoint")
+    run_until_caught_up(without_redeliveries(stream), handle, f"{out}/_checkpoint")
 
 
 def message_rate_windows(spark: SparkSession, root: str, out: str | None = None,
