@@ -21,7 +21,7 @@ def read_stream(spark: SparkSession, root: str, name: str,
     """Read one table as a file stream with its declared schema.
 
     A file stream treats each new Parquet file dropped into the folder as
-    new input, the same contract a bus connector gives, and its offsets
+    new input, the same guarantee a bus connector gives, and its offsets
     live in the query checkpoint, so a restarted query neither loses nor
     repeats input.
     """
