@@ -78,3 +78,15 @@ def test_join_cells_agree_with_broadcast_cells(spark):
     b = similar_pairs(df, "k", "d", "v", 0.98, cell_target=30, block=32, max_broadcast_bytes=0)
     key = lambda x: sorted((r.key, r.doc_a, r.doc_b) for r in x.collect())
     assert key(a) == key(b) and len(key(a)) > 0
+
+
+def test_refined_cells_stay_exact(spark):
+    # tiny cells and a low split bound force several levels of refinement
+    points = _planted(n_keys=2, n=300)
+    df = spark.createDataFrame(points, "k long, d string, v array<double>")
+    for t in (0.98, 0.3):
+        got = similar_pairs(df, "k", "d", "v", t, cell_target=20, max_cell=40, block=16,
+                            max_levels=3).collect()
+        keys = [(r.key, r.doc_a, r.doc_b) for r in got]
+        assert len(keys) == len(set(keys))
+        assert set(keys) == _brute(points, t)
