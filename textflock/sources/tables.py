@@ -42,3 +42,19 @@ def read_stream_path(spark: SparkSession, path: str, name: str,
     if path.endswith(".parquet") and not path.endswith("/"):
         path = path[:-1] + "[" + path[-1] + "]"
     return reader.parquet(path).select(*SCHEMAS[name].fieldNames())
+
+
+def from_records(spark: SparkSession, records, schema) -> DataFrame:
+    """A bounded DataFrame from an in-memory list, with its position as ``seq``.
+
+    ``records`` are tuples matching ``schema`` (a DDL string or StructType);
+    ``seq`` (1, 2, ...) keeps the list order for order-dependent jobs.
+    """
+    from pyspark.sql import types as T
+
+    if isinstance(schema, T.StructType):
+        with_seq = T.StructType(list(schema.fields) + [T.StructField("seq", T.LongType(), False)])
+    else:
+        with_seq = f"{schema}, seq long"
+    rows = [(*r, i + 1) for i, r in enumerate(records)]
+    return spark.createDataFrame(rows, with_seq)
