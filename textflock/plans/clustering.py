@@ -55,13 +55,18 @@ def threshold_sweep(spark: SparkSession, root: str,
 
 
 def latest_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Per document id: its latest usable row and its first position overall."""
-    usable = usable_vectors(spark, root)
-    latest = usable.groupBy("doc_uuid").agg(
-        F.max_by(F.struct("feed_id", "unit"), "seq").alias("l"))
-    first = read_table(spark, root, "doc_vectors").groupBy("doc_uuid").agg(
-        F.min("seq").alias("first_seq"))
-    return latest.join(first, "doc_uuid").select("doc_uuid", "l.feed_id", "first_seq", "l.unit")
+    """Per document id: its latest usable row and its first position overall.
+
+    One aggregation over ``doc_vectors``: ``min(seq)`` over all rows, and
+    ``max_by`` ordered by ``seq`` of usable rows only (NULL otherwise, which
+    ``max_by`` skips).  Ids with no usable row are left out.
+    """
+    rows = read_table(spark, root, "doc_vectors")
+    usable = (V.quality_status("embedding", "model_version") == "ok") & F.col("feed_id").isNotNull()
+    latest = F.max_by(F.struct("feed_id", "embedding"), F.when(usable, F.col("seq")))
+    docs = rows.groupBy("doc_uuid").agg(F.min("seq").alias("first_seq"), latest.alias("l"))
+    return docs.where(F.col("l").isNotNull()).select(
+        "doc_uuid", "l.feed_id", "first_seq", V.unit_vector("l.embedding").alias("unit"))
 
 
 def assign_clusters(spark: SparkSession, root: str, strategy: str = "auto") -> DataFrame:
