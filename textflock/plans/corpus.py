@@ -52,7 +52,9 @@ def scan_corpus_split(spark: SparkSession, root: str, categories: Sequence[str]
                       split: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(kept, rejects): posts of known categories with their target; the rest."""
     posts = with_category(distinct_posts(spark, root, split))
-    cats = F.broadcast(categories_table(spark, root, categories))
+    # one row per category: Spark broadcasts it when its estimated size is
+    # under spark.sql.autoBroadcastJoinThreshold, and shuffles otherwise
+    cats = categories_table(spark, root, categories)
     kept = posts.join(cats, "category", "inner").select(
         "post_id", "category", "target", "split", F.col("raw_text").alias("text"))
     rejects = posts.join(cats, "category", "left_anti").select(
