@@ -142,3 +142,26 @@ def test_keyed_stream_over_drops_equals_batch_fold(spark, root):
     key = lambda df: sorted((r.feed_id, r.step, r.seq, r.cluster_id, r.updates, r.size,
                              tuple(r.members)) for r in df.collect())
     assert key(got) == key(batch)
+
+
+def test_replayed_global_step_changes_nothing(spark):
+    # made-up rows: two micro-batches of 2-d unit vectors
+    from textflock.streaming.online_global import global_step, read_feed
+
+    def batch(rows):
+        return spark.createDataFrame(
+            [(d, s, "t" + d, [math.cos(math.radians(a)), math.sin(math.radians(a))])
+             for d, s, a in rows], "doc_uuid string, seq long, text string, unit array<double>")
+
+    first = [("a", 1, 0), ("b", 2, 80), ("c", 3, 170)]
+    second = [("d", 4, 110), ("e", 5, 100), ("a", 6, 5)]
+    once, twice = tempfile.mkdtemp(prefix="tf-once-"), tempfile.mkdtemp(prefix="tf-twice-")
+    global_step(batch(first), once, 0)
+    global_step(batch(second), once, 1)
+    global_step(batch(first), twice, 0)
+    global_step(batch(first), twice, 0)      # the same micro-batch delivered again
+    global_step(batch(second), twice, 1)
+    global_step(batch(second), twice, 1)
+    key = lambda out: sorted((r.step, r.cluster_id, r.updates, tuple(r.members))
+                             for r in read_feed(spark, out).collect())
+    assert key(once) == key(twice)
