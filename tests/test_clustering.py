@@ -131,3 +131,9 @@ def test_birch_fit_global_counts_every_row(spark, root):
     model = CL.birch_fit(spark, root, shards=8, fan_in=2)
     total = model.agg(F.sum("n")).first()[0]
     assert total == usable_vectors(spark, root).count()
+
+
+def test_max_clusters_guard_stops_runaway_feeds(spark, root):
+    import pytest
+    with pytest.raises(Exception, match="subclusters"):
+        CL.birch_fit_keyed(spark, root, max_clusters=2).collect()

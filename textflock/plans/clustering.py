@@ -22,10 +22,16 @@ def fit_feeds(usable: DataFrame, threshold="threshold", keys: Sequence[str] = ("
     return B.with_radius(model)
 
 
-def birch_fit_keyed(spark: SparkSession, root: str) -> DataFrame:
-    """Per feed, threshold subclusters of its usable vectors in arrival order."""
+def birch_fit_keyed(spark: SparkSession, root: str, max_clusters: int | None = None) -> DataFrame:
+    """Per feed, threshold subclusters of its usable vectors in arrival order.
+
+    ``max_clusters`` stops the job when a feed's model passes that many
+    subclusters (near-orthogonal vectors give about one per row), with
+    advice to raise the threshold or split the key.
+    """
     usable = usable_vectors(spark, root).select("seq", "feed_id", "unit", "threshold")
-    return fit_feeds(usable).select("feed_id", "subcluster", "n", "ls", "ss", "radius")
+    return fit_feeds(usable, max_clusters=max_clusters).select(
+        "feed_id", "subcluster", "n", "ls", "ss", "radius")
 
 
 def feed_model_stats(model: DataFrame, keys: Sequence[str]) -> DataFrame:
