@@ -64,3 +64,14 @@ def upsert_document_store(spark: SparkSession, root: str, out: str | None = None
               else read_stream(spark, root, "doc_vectors"))
     upsert_stream(stream, out)
     return current_store(spark, out)
+
+
+UPSERT_DOCUMENT_STORE_SQL = """
+WITH g AS (SELECT doc_uuid,
+                  arg_max({'f': feed_id, 't': text, 'e': embedding, 'm': model_version}, seq) AS l,
+                  min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS versions
+           FROM doc_vectors GROUP BY doc_uuid)
+SELECT doc_uuid, l.f AS feed_id, l.t AS text, l.e AS embedding, l.m AS model_version,
+       first_seq, last_seq, versions
+FROM g
+"""
