@@ -97,6 +97,17 @@ def payload_mismatch(spark: SparkSession, root: str) -> DataFrame:
             .where(F.col("kind").isNotNull()))
 
 
+PAYLOAD_MISMATCH_SQL = """
+WITH d AS (SELECT DISTINCT ON (message_id) message_id, ordering_key, payload, attributes
+           FROM bus_messages WHERE list_contains(map_keys(attributes), 'text')),
+k AS (SELECT message_id, ordering_key,
+  CASE WHEN payload IS NULL THEN 'null_payload'
+       WHEN try(decode(payload)) IS NULL THEN 'invalid_utf8'
+       WHEN payload <> encode(attributes['text']) THEN 'differs' END AS kind FROM d)
+SELECT * FROM k WHERE kind IS NOT NULL
+"""
+
+
 def late_messages(spark: SparkSession, root: str, lateness_seconds: int = 600) -> DataFrame:
     """Messages published well before messages that reached their partition earlier.
 
