@@ -195,3 +195,121 @@ def approx_similar_document_pairs(spark: SparkSession, root: str,
     docs = latest_documents(spark, root)
     pairs = approx_similar_pairs(docs, "feed_id", "doc_uuid", "unit", V.DEFAULT_DIM, min_cosine)
     return pairs.select(F.col("key").alias("feed_id"), "doc_a", "doc_b", "cosine")
+
+
+# ---------------------------------------------------------------- reference SQL
+# The fold as a recursive query: each feed's model is a list of
+# {n, ls, ss} structs, extended by one row per iteration in seq order.
+
+_USABLE_ROWS_SQL = """
+q AS (SELECT *, CASE WHEN embedding IS NULL THEN 'null'
+       WHEN len(embedding) <> 64 THEN 'wrong_dim'
+       WHEN len(list_filter(embedding, lambda x: isnan(x) OR isinf(x))) > 0 THEN 'not_finite'
+       WHEN len(list_filter(embedding, lambda x: x <> 0)) = 0 THEN 'zero'
+       WHEN model_version IS NULL OR model_version <> 'enc-2' THEN 'other_model'
+       ELSE 'ok' END AS status FROM doc_vectors),
+u AS (SELECT q.seq, q.doc_uuid, q.feed_id,
+             list_transform(q.embedding, lambda x: x::DOUBLE / sqrt(list_sum(
+                 list_transform(q.embedding, lambda y: y::DOUBLE * y::DOUBLE)))) AS unit,
+             coalesce(f.radius_threshold, 0.7) AS t
+      FROM q LEFT JOIN feeds f USING (feed_id) WHERE q.status = 'ok' AND q.feed_id IS NOT NULL)"""
+
+
+def _fold_sql(keys: str, items: str) -> str:
+    """Recursive fold over ``items(<keys>, i, x, x2, t)``; yields ``final(<keys>, model)``."""
+    on = " AND ".join(f"r.{k.strip()} = f.{k.strip()}" for k in keys.split(","))
+    fk = ", ".join(f"f.{k.strip()}" for k in keys.split(","))
+    return f"""
+r AS ({items}),
+fit({keys}, i, model) AS (
+  SELECT {keys}, i, [{{'n': 1::BIGINT, 'ls': x, 'ss': x2}}] FROM r WHERE i = 1
+  UNION ALL
+  SELECT {keys}, i,
+         CASE WHEN nss / nn - list_sum(list_transform(nls, lambda y: (y / nn) * (y / nn))) <= t * t
+              THEN list_transform(range(1, len(model) + 1),
+                     lambda p: CASE WHEN p = j THEN {{'n': nn, 'ls': nls, 'ss': nss}} ELSE model[p] END)
+              ELSE list_append(model, {{'n': 1::BIGINT, 'ls': x, 'ss': x2}}) END
+  FROM (SELECT {keys}, i, model, x, x2, t, j, model[j].n + 1 AS nn,
+               list_transform(list_zip(model[j].ls, x), lambda z: z[1] + z[2]) AS nls,
+               model[j].ss + x2 AS nss
+        FROM (SELECT {fk}, r.i, f.model, r.x, r.x2, r.t, list_position(d, list_min(d)) AS j
+              FROM fit f JOIN r ON {on} AND r.i = f.i + 1,
+                   LATERAL (SELECT list_transform(f.model, lambda m: round(list_sum(list_transform(
+                        list_zip(m.ls, r.x), lambda z: (z[1] / m.n - z[2]) * (z[1] / m.n - z[2]))),
+                        9)) AS d) dd))),
+final AS (SELECT {keys}, arg_max(model, i) AS model FROM fit GROUP BY {keys}),
+subclusters AS (
+  SELECT {keys}, (k - 1)::BIGINT AS subcluster, model[k].n AS n, model[k].ls AS ls,
+         model[k].ss AS ss,
+         sqrt(greatest(0, model[k].ss / model[k].n - list_sum(list_transform(model[k].ls,
+              lambda y: (y / model[k].n) * (y / model[k].n))))) AS radius
+  FROM final, range(1, len(model) + 1) rr(k))"""
+
+
+_FEED_ITEMS = """SELECT feed_id, row_number() OVER (PARTITION BY feed_id ORDER BY seq) AS i,
+             unit AS x, list_sum(list_transform(unit, lambda y: y * y)) AS x2, t FROM u"""
+
+BIRCH_FIT_KEYED_SQL = ("WITH RECURSIVE" + _USABLE_ROWS_SQL + "," + _fold_sql("feed_id", _FEED_ITEMS)
+                       + "\nSELECT feed_id, subcluster, n, ls, ss, radius FROM subclusters\n")
+
+FEED_CLUSTER_SUMMARY_SQL = ("WITH RECURSIVE" + _USABLE_ROWS_SQL + ","
+                            + _fold_sql("feed_id", _FEED_ITEMS) + """
+SELECT feed_id, sum(n)::BIGINT AS rows_fitted, count(*) AS subclusters,
+       count(*) FILTER (WHERE n = 1) AS singletons, max(n) AS largest_n, avg(radius) AS mean_radius
+FROM subclusters GROUP BY feed_id
+""")
+
+THRESHOLD_SWEEP_SQL = ("WITH RECURSIVE" + _USABLE_ROWS_SQL + "," + _fold_sql("feed_id, t", """
+SELECT feed_id, s.t, row_number() OVER (PARTITION BY feed_id, s.t ORDER BY seq) AS i,
+       unit AS x, list_sum(list_transform(unit, lambda y: y * y)) AS x2
+FROM u, (SELECT unnest([0.5, 0.6, 0.7, 0.85]) AS t) s""") + """
+SELECT feed_id, t AS threshold, count(*) AS subclusters, count(*) FILTER (WHERE n = 1) AS singletons,
+       max(n) AS largest_n
+FROM subclusters GROUP BY feed_id, t
+""")
+
+ASSIGN_CLUSTERS_SQL = ("WITH RECURSIVE" + _USABLE_ROWS_SQL + ","
+                       + _fold_sql("feed_id", _FEED_ITEMS) + """,
+firsts AS (SELECT doc_uuid, min(seq) AS first_seq FROM doc_vectors GROUP BY doc_uuid),
+latest AS (SELECT doc_uuid, arg_max({'f': feed_id, 'u': unit}, seq) AS l FROM u GROUP BY doc_uuid),
+pairs AS (SELECT latest.doc_uuid, s.feed_id, s.subcluster,
+                 list_sum(list_transform(list_zip(latest.l.u, s.ls),
+                          lambda z: (z[1] - z[2] / s.n) * (z[1] - z[2] / s.n))) AS sq_dist
+          FROM latest JOIN subclusters s ON s.feed_id = latest.l.f)
+SELECT p.doc_uuid, p.feed_id, any_value(firsts.first_seq) AS first_seq,
+       arg_min(p.subcluster, (round(p.sq_dist, 9), p.subcluster)) AS subcluster,
+       arg_min(p.sq_dist, (round(p.sq_dist, 9), p.subcluster)) AS sq_dist
+FROM pairs p JOIN firsts USING (doc_uuid) GROUP BY p.doc_uuid, p.feed_id
+""")
+
+MERGE_CLUSTER_FEATURES_SQL = """
+WITH RECURSIVE r AS (
+  SELECT c.feed_id, row_number() OVER (PARTITION BY c.feed_id
+                                       ORDER BY c.shard_id, c.subcluster, c.summary_id) AS i,
+         c.n AS m, c.ls, c.ss, c.summary_id, coalesce(f.radius_threshold, 0.7) AS t
+  FROM cluster_features c LEFT JOIN feeds f USING (feed_id)),
+fit(feed_id, i, model) AS (
+  SELECT feed_id, i, [{'n': m, 'ls': ls, 'ss': ss, 'ids': [summary_id]}] FROM r WHERE i = 1
+  UNION ALL
+  SELECT feed_id, i,
+         CASE WHEN nss / nn - list_sum(list_transform(nls, lambda y: (y / nn) * (y / nn))) <= t * t
+              THEN list_transform(range(1, len(model) + 1),
+                     lambda p: CASE WHEN p = j
+                                    THEN {'n': nn, 'ls': nls, 'ss': nss,
+                                          'ids': list_append(model[p].ids, summary_id)}
+                                    ELSE model[p] END)
+              ELSE list_append(model, {'n': m, 'ls': ls, 'ss': ss, 'ids': [summary_id]}) END
+  FROM (SELECT feed_id, i, model, m, ls, ss, summary_id, t, j, model[j].n + m AS nn,
+               list_transform(list_zip(model[j].ls, ls), lambda z: z[1] + z[2]) AS nls,
+               model[j].ss + ss AS nss
+        FROM (SELECT f.feed_id, r.i, f.model, r.m, r.ls, r.ss, r.summary_id, r.t,
+                     list_position(d, list_min(d)) AS j
+              FROM fit f JOIN r ON r.feed_id = f.feed_id AND r.i = f.i + 1,
+                   LATERAL (SELECT list_transform(f.model, lambda mm: round(list_sum(list_transform(
+                        list_zip(mm.ls, r.ls), lambda z: (z[1] / mm.n - z[2] / r.m)
+                                                        * (z[1] / mm.n - z[2] / r.m))), 9)) AS d) dd))),
+final AS (SELECT feed_id, arg_max(model, i) AS model FROM fit GROUP BY feed_id)
+SELECT feed_id, (k - 1)::BIGINT AS merged, model[k].n AS n, model[k].ls AS ls, model[k].ss AS ss,
+       list_sort(model[k].ids) AS summaries
+FROM final, range(1, len(model) + 1) rr(k)
+"""
