@@ -240,3 +240,134 @@ def replay_change_feed(spark: SparkSession, root: str, out: str | None = None) -
     feed = replay_change_feed_df(spark, root).select(*CHANGE_FEED_COLUMNS)
     overwrite_partitions(feed, out, ["step"])
     return spark.read.schema(feed.schema).parquet(out).select(*CHANGE_FEED_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The history rules as a recursive query: each run's history is a list of
+# {ord_step, ord_seq, id, members} structs kept in history order, advanced one
+# step per iteration; new ids use the same MD5 layout as the jobs above.
+
+_IDS_CTE = r"""
+s AS (SELECT DISTINCT * FROM cluster_snapshots),
+cl AS (SELECT run_id, step, cluster, list_sort(list(doc_uuid)) AS members,
+              min(first_seq) AS first_seq, arg_min(doc_uuid, first_seq) AS first_doc
+       FROM s GROUP BY run_id, step, cluster),
+st AS (SELECT run_id, step, row_number() OVER (PARTITION BY run_id ORDER BY step) AS si,
+              list({'cluster': cluster, 'members': members, 'first_seq': first_seq,
+                    'first_doc': first_doc} ORDER BY first_seq) AS clusters
+       FROM cl GROUP BY run_id, step),
+walk(run_id, si, step, history, resolved) AS (
+  SELECT run_id, 0::BIGINT, 0::BIGINT,
+         []::STRUCT(ord_step BIGINT, ord_seq BIGINT, id VARCHAR, members VARCHAR[])[],
+         []::STRUCT(cluster BIGINT, id VARCHAR, kind VARCHAR)[]
+  FROM st WHERE si = 1
+  UNION ALL
+  SELECT run_id, si, step,
+         list_concat(list_filter(history, lambda h: NOT list_contains(
+                        list_transform(list_filter(res, lambda x: x.kind = 'inherit'),
+                                       lambda x: x.id), h.id)),
+                     list_transform(list_filter(res, lambda x: x.kind <> 'keep'),
+                                    lambda x: {'ord_step': step, 'ord_seq': x.first_seq,
+                                               'id': x.id, 'members': x.members})),
+         list_transform(res, lambda x: {'cluster': x.cluster, 'id': x.id, 'kind': x.kind})
+  FROM (SELECT w.run_id, st.si, st.step, w.history,
+               list_transform(st.clusters, lambda c: {
+                 'cluster': c.cluster, 'members': c.members, 'first_seq': c.first_seq,
+                 'id': coalesce(
+                    list_filter(w.history, lambda h: h.members = c.members)[1].id,
+                    list_filter(w.history, lambda h: list_has_all(c.members, h.members))[1].id,
+                    substring(md5('textflock/cluster' || chr(31) || w.run_id::VARCHAR || chr(31) || st.step::VARCHAR || chr(31) || c.first_doc), 1, 8) || '-' || substring(md5('textflock/cluster' || chr(31) || w.run_id::VARCHAR || chr(31) || st.step::VARCHAR || chr(31) || c.first_doc), 9, 4) || '-'
+                    || substring(md5('textflock/cluster' || chr(31) || w.run_id::VARCHAR || chr(31) || st.step::VARCHAR || chr(31) || c.first_doc), 13, 4) || '-' || substring(md5('textflock/cluster' || chr(31) || w.run_id::VARCHAR || chr(31) || st.step::VARCHAR || chr(31) || c.first_doc), 17, 4) || '-'
+                    || substring(md5('textflock/cluster' || chr(31) || w.run_id::VARCHAR || chr(31) || st.step::VARCHAR || chr(31) || c.first_doc), 21, 12)),
+                 'kind': CASE WHEN len(list_filter(w.history, lambda h: h.members = c.members)) > 0
+                              THEN 'keep'
+                              WHEN len(list_filter(w.history,
+                                       lambda h: list_has_all(c.members, h.members))) > 0
+                              THEN 'inherit' ELSE 'mint' END}) AS res
+        FROM walk w JOIN st ON st.run_id = w.run_id AND st.si = w.si + 1)),
+resolved AS (SELECT run_id, step, unnest(resolved, recursive := true) FROM walk WHERE si > 0),
+a AS (SELECT s.run_id, s.step, s.doc_uuid, s.first_seq, r.id AS cluster_id
+      FROM s JOIN resolved r ON r.run_id = s.run_id AND r.step = s.step AND r.cluster = s.cluster),
+chg AS (SELECT a.*, p.cluster_id AS prev_cluster_id
+        FROM a LEFT JOIN a p ON p.run_id = a.run_id AND p.doc_uuid = a.doc_uuid
+                            AND p.step = a.step - 1
+        WHERE p.cluster_id IS NULL OR p.cluster_id <> a.cluster_id),
+feed AS (SELECT a.run_id, a.step, a.cluster_id, arg_min(a.doc_uuid, a.first_seq) AS first_doc,
+                count(*) AS size, list(a.doc_uuid ORDER BY a.first_seq) AS members
+         FROM a JOIN (SELECT DISTINCT run_id, step, cluster_id FROM chg) c
+              USING (run_id, step, cluster_id)
+         GROUP BY a.run_id, a.step, a.cluster_id),
+feed_n AS (SELECT run_id, step, cluster_id, first_doc,
+                  row_number() OVER (PARTITION BY run_id, cluster_id ORDER BY step) AS updates,
+                  size, members FROM feed),
+last_step AS (SELECT run_id, max(step) AS step FROM s GROUP BY run_id)"""
+
+STABLE_CLUSTER_IDS_SQL = ("WITH RECURSIVE " + _IDS_CTE
+                          + "\nSELECT run_id, step, doc_uuid, cluster_id FROM a\n")
+
+CHANGED_ASSIGNMENTS_SQL = ("WITH RECURSIVE " + _IDS_CTE
+                           + "\nSELECT run_id, step, doc_uuid, cluster_id, prev_cluster_id FROM chg\n")
+
+CHANGED_CLUSTER_DOCUMENTS_SQL = ("WITH RECURSIVE " + _IDS_CTE + """
+SELECT a.run_id, a.step, a.doc_uuid, a.cluster_id, a.first_seq,
+       (row_number() OVER (PARTITION BY a.run_id, a.step, a.cluster_id
+                           ORDER BY a.first_seq, a.doc_uuid))::INT AS position
+FROM a JOIN (SELECT DISTINCT run_id, step, cluster_id FROM chg) c USING (run_id, step, cluster_id)
+""")
+
+REPLAY_CHANGE_FEED_SQL = ("WITH RECURSIVE " + _IDS_CTE + """
+SELECT run_id, step, cluster_id, first_doc, updates, size, members FROM feed_n
+""")
+
+CLUSTER_UPDATES_SQL = ("WITH RECURSIVE " + _IDS_CTE + """
+SELECT f.run_id, f.step, f.cluster_id, f.first_doc, f.updates, f.size, f.members
+FROM feed_n f JOIN last_step l ON l.run_id = f.run_id AND l.step = f.step
+""")
+
+COUNT_UPDATES_SQL = ("WITH RECURSIVE " + _IDS_CTE + """
+SELECT run_id, cluster_id, count(*) AS emissions, min(step) AS first_step, max(step) AS last_step,
+       arg_min(first_doc, step) AS first_doc
+FROM feed_n GROUP BY run_id, cluster_id
+""")
+
+FORMAT_UPDATES_SQL = ("WITH RECURSIVE " + _IDS_CTE + """
+SELECT run_id, step, first_doc, updates,
+       CASE WHEN updates > 1 THEN 'Update:      ' || cluster_id ELSE 'New cluster: ' || cluster_id END
+         AS caption,
+       to_json(list_transform(members, lambda m: {'uuid': m}))::VARCHAR AS documents_json
+FROM feed_n
+""")
+
+DOCUMENT_MOVES_SQL = ("WITH RECURSIVE " + _IDS_CTE + """
+SELECT run_id, step, doc_uuid, prev_cluster_id AS from_id, cluster_id AS to_id
+FROM chg WHERE prev_cluster_id IS NOT NULL
+""")
+
+CLUSTER_SIZE_HISTORY_SQL = ("WITH RECURSIVE " + _IDS_CTE + """
+SELECT run_id, step, cluster_id, arg_min(doc_uuid, first_seq) AS first_doc, count(*) AS size
+FROM a GROUP BY run_id, step, cluster_id
+""")
+
+RETIRED_CLUSTER_IDS_SQL = ("WITH RECURSIVE " + _IDS_CTE + """,
+final_history AS (SELECT run_id, unnest(arg_max(history, si)).id AS cluster_id
+                  FROM walk GROUP BY run_id),
+held AS (SELECT run_id, step, cluster_id, count(*) AS size,
+                arg_min(doc_uuid, first_seq) AS first_doc FROM a GROUP BY ALL)
+SELECT h.run_id, h.cluster_id, max(x.step) AS last_held_step,
+       arg_max(x.size, x.step) AS last_size, arg_max(x.first_doc, x.step) AS last_first_doc
+FROM final_history h JOIN held x USING (run_id, cluster_id)
+WHERE NOT EXISTS (SELECT 1 FROM held y JOIN last_step l ON l.run_id = y.run_id AND l.step = y.step
+                  WHERE y.run_id = h.run_id AND y.cluster_id = h.cluster_id)
+GROUP BY h.run_id, h.cluster_id
+""")
+
+LATEST_CLUSTER_OF_DOCUMENT_SQL = ("WITH RECURSIVE " + _IDS_CTE + """,
+fin AS (SELECT a.run_id, a.doc_uuid, a.cluster_id, a.step FROM a JOIN last_step USING (run_id, step)),
+sizes AS (SELECT run_id, step, cluster_id, count(*) AS cluster_size FROM a GROUP BY ALL)
+SELECT f.run_id, f.doc_uuid, f.cluster_id,
+       coalesce(max(a.step) FILTER (WHERE a.cluster_id <> f.cluster_id) + 1, min(a.step)) AS since_step,
+       any_value(z.cluster_size) AS cluster_size
+FROM fin f JOIN a USING (run_id, doc_uuid)
+     JOIN sizes z ON z.run_id = f.run_id AND z.step = f.step AND z.cluster_id = f.cluster_id
+GROUP BY f.run_id, f.doc_uuid, f.cluster_id
+""")
