@@ -313,3 +313,13 @@ SELECT feed_id, (k - 1)::BIGINT AS merged, model[k].n AS n, model[k].ls AS ls, m
        list_sort(model[k].ids) AS summaries
 FROM final, range(1, len(model) + 1) rr(k)
 """
+
+
+SIMILAR_DOCUMENT_PAIRS_SQL = ("WITH" + _USABLE_ROWS_SQL + """,
+latest AS (SELECT doc_uuid, arg_max({'f': feed_id, 'u': unit}, seq) AS l FROM u GROUP BY doc_uuid),
+d AS (SELECT doc_uuid, l.f AS feed_id, l.u AS unit FROM latest)
+SELECT a.feed_id, a.doc_uuid AS doc_a, b.doc_uuid AS doc_b,
+       list_sum(list_transform(list_zip(a.unit, b.unit), lambda z: z[1] * z[2])) AS cosine
+FROM d a JOIN d b ON a.feed_id = b.feed_id AND a.doc_uuid < b.doc_uuid
+WHERE list_sum(list_transform(list_zip(a.unit, b.unit), lambda z: z[1] * z[2])) >= 0.98
+""")
