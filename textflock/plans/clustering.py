@@ -323,3 +323,52 @@ SELECT a.feed_id, a.doc_uuid AS doc_a, b.doc_uuid AS doc_b,
 FROM d a JOIN d b ON a.feed_id = b.feed_id AND a.doc_uuid < b.doc_uuid
 WHERE list_sum(list_transform(list_zip(a.unit, b.unit), lambda z: z[1] * z[2])) >= 0.98
 """)
+
+
+def _summary_fold_sql(name: str, keys: str, items: str) -> str:
+    """Recursive fold of summaries ``items(<keys>, i, m, ls, ss, t)`` into ``<name>``:
+    one row per (keys, subcluster) with n, ls, ss."""
+    on = " AND ".join(f"r.{k.strip()} = f.{k.strip()}" for k in keys.split(","))
+    fk = ", ".join(f"f.{k.strip()}" for k in keys.split(","))
+    return f"""
+{name}_r AS ({items}),
+{name}_fit({keys}, i, model) AS (
+  SELECT {keys}, i, [{{'n': m, 'ls': ls, 'ss': ss}}] FROM {name}_r WHERE i = 1
+  UNION ALL
+  SELECT {keys}, i,
+         CASE WHEN nss / nn - list_sum(list_transform(nls, lambda y: (y / nn) * (y / nn))) <= t * t
+              THEN list_transform(range(1, len(model) + 1),
+                     lambda p: CASE WHEN p = j THEN {{'n': nn, 'ls': nls, 'ss': nss}} ELSE model[p] END)
+              ELSE list_append(model, {{'n': m, 'ls': ls, 'ss': ss}}) END
+  FROM (SELECT {keys}, i, model, m, ls, ss, t, j, model[j].n + m AS nn,
+               list_transform(list_zip(model[j].ls, ls), lambda z: z[1] + z[2]) AS nls,
+               model[j].ss + ss AS nss
+        FROM (SELECT {fk}, r.i, f.model, r.m, r.ls, r.ss, r.t, list_position(d, list_min(d)) AS j
+              FROM {name}_fit f JOIN {name}_r r ON {on} AND r.i = f.i + 1,
+                   LATERAL (SELECT list_transform(f.model, lambda mm: round(list_sum(list_transform(
+                        list_zip(mm.ls, r.ls), lambda z: (z[1] / mm.n - z[2] / r.m)
+                                                        * (z[1] / mm.n - z[2] / r.m))), 9)) AS d) dd))),
+{name} AS (
+  SELECT {keys}, (k - 1)::BIGINT AS subcluster, model[k].n AS n, model[k].ls AS ls,
+         model[k].ss AS ss
+  FROM (SELECT {keys}, arg_max(model, i) AS model FROM {name}_fit GROUP BY {keys}),
+       range(1, len(model) + 1) rr(k))"""
+
+
+# birch_fit with its defaults: 64 shards by pmod(seq, 64), radius 0.7, merged
+# in rounds of 8 (shards 0-7, 8-15, ... then the eight round results)
+BIRCH_FIT_SQL = ("WITH RECURSIVE" + _USABLE_ROWS_SQL + ","
+                 + _summary_fold_sql("shard_model", "g", """
+SELECT seq % 64 AS g, row_number() OVER (PARTITION BY seq % 64 ORDER BY seq) AS i,
+       1::BIGINT AS m, unit AS ls, list_sum(list_transform(unit, lambda y: y * y)) AS ss,
+       0.7 AS t FROM u""") + ","
+                 + _summary_fold_sql("round_one", "g", """
+SELECT g // 8 AS g, row_number() OVER (PARTITION BY g // 8 ORDER BY g, subcluster) AS i,
+       n AS m, ls, ss, 0.7 AS t FROM shard_model""") + ","
+                 + _summary_fold_sql("round_two", "g", """
+SELECT g // 8 AS g, row_number() OVER (PARTITION BY g // 8 ORDER BY g, subcluster) AS i,
+       n AS m, ls, ss, 0.7 AS t FROM round_one""") + """
+SELECT subcluster, n, ls, ss,
+       sqrt(greatest(0, ss / n - list_sum(list_transform(ls, lambda y: (y / n) * (y / n))))) AS radius
+FROM round_two
+""")
