@@ -158,3 +158,14 @@ def test_retired_ids_are_unheld_at_last_step(spark, root):
     assert all((r.run_id, r.cluster_id) not in held for r in retired)
     ever = {(r.run_id, r.cluster_id) for r in assigned.collect()}
     assert all((r.run_id, r.cluster_id) in ever for r in retired)
+
+
+def test_decode_and_scan_write_their_rejects(spark, root, tmp_path):
+    decoded = messages.decode_messages(spark, root, rejects_out=str(tmp_path / "decode"))
+    rejects = spark.read.parquet(str(tmp_path / "decode"))
+    total = spark.read.parquet(f"{root}/bus_messages.parquet").count()
+    assert decoded.count() + rejects.count() == total
+    assert {r.reason for r in rejects.collect()} <= {"missing_text", "missing_uuid"}
+    kept = corpus.scan_corpus(spark, root, ["alt.tides"], rejects_out=str(tmp_path / "scan"))
+    assert kept.count() + spark.read.parquet(str(tmp_path / "scan")).count() == \
+        corpus.distinct_posts(spark, root).count()

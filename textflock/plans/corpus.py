@@ -72,9 +72,17 @@ def post_uuid(col="post_id"):
 
 # ---------------------------------------------------------------- jobs
 
-def scan_corpus(spark: SparkSession, root: str, categories: Sequence[str] | None = None) -> DataFrame:
-    """One row per post of a known category: raw text, category, split, target."""
-    return scan_corpus_split(spark, root, categories)[0]
+def scan_corpus(spark: SparkSession, root: str, categories: Sequence[str] | None = None,
+                rejects_out: str | None = None) -> DataFrame:
+    """One row per post of a known category: raw text, category, split, target.
+
+    Posts of other groups are written to ``rejects_out`` (default: a fresh
+    folder under the checkpoint root).
+    """
+    from textflock.session import scratch_dir
+    kept, rejects = scan_corpus_split(spark, root, categories)
+    rejects.write.mode("overwrite").parquet(rejects_out or scratch_dir(spark, "corpus-rejects"))
+    return kept
 
 
 SCAN_CORPUS_SQL = """

@@ -28,9 +28,16 @@ def decode_split(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def decode_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Every row with both keys, decoded from its attributes; payload ignored."""
-    return decode_split(read_table(spark, root, "bus_messages"))[0]
+def decode_messages(spark: SparkSession, root: str, rejects_out: str | None = None) -> DataFrame:
+    """Every row with both keys, decoded from its attributes; payload ignored.
+
+    Rows missing either key are written, with the reason, to ``rejects_out``
+    (default: a fresh folder under the checkpoint root).
+    """
+    from textflock.session import scratch_dir
+    good, bad = decode_split(read_table(spark, root, "bus_messages"))
+    bad.write.mode("overwrite").parquet(rejects_out or scratch_dir(spark, "decode-rejects"))
+    return good
 
 
 DECODE_MESSAGES_SQL = """
