@@ -35,15 +35,23 @@ def merge(store: DataFrame, batch_summary: DataFrame) -> DataFrame:
 
 def upsert_stream(stream: DataFrame, out: str) -> None:
     """Micro-batch b reads store version b-1 (the newest committed before it)
-    and writes version b; a replayed batch rewrites the same version."""
+    and writes version b; a replayed batch rewrites the same version.  Only
+    the documents the batch touches are merged; the rest are copied."""
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         summary = summarize(batch)
         prev = latest_before(spark, f"{out}/store", batch_id)
         if prev is not None:
-            summary = merge(spark.read.parquet(f"{out}/store/v={prev}"), summary)
-        summary.write.mode("overwrite").parquet(f"{out}/store/v={batch_id}")
+            store = spark.read.parquet(f"{out}/store/v={prev}").select(*STORE_COLUMNS)
+            touched = summary.select("doc_uuid")
+            # untouched documents pass through an anti-join (a broadcast one
+            # when the batch is small, chosen by AQE at run time); only the
+            # touched documents are re-aggregated
+            kept = store.join(touched, "doc_uuid", "left_anti")
+            changed = merge(store.join(touched, "doc_uuid", "left_semi"), summary)
+            summary = kept.unionByName(changed.select(*STORE_COLUMNS))
+        summary.select(*STORE_COLUMNS).write.mode("overwrite").parquet(f"{out}/store/v={batch_id}")
 
     run_until_caught_up(stream, handle, f"{out}/_checkpoint")
 
