@@ -35,6 +35,7 @@ def birch_fit_keyed(spark: SparkSession, root: str, max_clusters: int | None = N
 
 
 def feed_model_stats(model: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: rows fitted, subclusters, singletons, largest and mean radius of a model."""
     return model.groupBy(*keys).agg(
         F.sum("n").alias("rows_fitted"), F.count("*").alias("subclusters"),
         F.count(F.when(F.col("n") == 1, 1)).alias("singletons"),

@@ -45,6 +45,7 @@ def categories_table(spark: SparkSession, root: str,
 
 
 def with_category(posts: DataFrame) -> DataFrame:
+    """Add ``category``: the group name trimmed and lower-cased."""
     return posts.withColumn("category", TX.normalize_group("group_name"))
 
 
@@ -63,10 +64,12 @@ def scan_corpus_split(spark: SparkSession, root: str, categories: Sequence[str]
 
 
 def clean_posts_df(posts: DataFrame) -> DataFrame:
+    """``post_id, text`` with headers, footers and quotes stripped."""
     return posts.select("post_id", TX.clean_text("raw_text").alias("text"))
 
 
 def post_uuid(col="post_id"):
+    """The repeatable message id of a post."""
     return TX.stable_uuid(ID_NAMESPACE, col)
 
 
@@ -115,6 +118,7 @@ FROM posts WHERE split = 'train'
 
 
 def strip_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Each post without its header block (everything through the first blank line)."""
     return distinct_posts(spark, root).select("post_id", TX.strip_headers("raw_text").alias("text"))
 
 
@@ -135,6 +139,7 @@ FROM q
 
 
 def strip_footers(spark: SparkSession, root: str) -> DataFrame:
+    """Each post without its signature (from the last dashes-only line)."""
     return distinct_posts(spark, root).select("post_id", TX.strip_footers("raw_text").alias("text"))
 
 
@@ -152,6 +157,7 @@ FROM s
 
 
 def strip_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Each post without quoted (``>``) and reply-attribution lines."""
     return distinct_posts(spark, root).select("post_id", TX.strip_quotes("raw_text").alias("text"))
 
 

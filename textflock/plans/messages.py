@@ -16,6 +16,7 @@ from textflock.sources.tables import read_table
 
 
 def distinct_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Bus messages with redeliveries (equal ``message_id``) counted once."""
     return read_table(spark, root, "bus_messages").dropDuplicates(["message_id"])
 
 
@@ -69,6 +70,7 @@ def sequence_numbers(messages: DataFrame) -> DataFrame:
 
 
 def sequence_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct message's 1-based arrival number by publish time, partition, offset."""
     msgs = distinct_messages(spark, root).select("message_id", "publish_time", "partition", "offset")
     return sequence_numbers(msgs).select("message_id", "seq")
 

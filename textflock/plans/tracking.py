@@ -85,6 +85,7 @@ def assignments_and_history(spark: SparkSession, root: str) -> tuple[DataFrame,
 
 
 def assignments(spark: SparkSession, root: str) -> DataFrame:
+    """Every snapshot row with its stable ``cluster_id``."""
     return assignments_and_history(spark, root)[0]
 
 
@@ -106,6 +107,7 @@ def changed_rows(assigned: DataFrame) -> DataFrame:
 
 
 def changed_assignments(spark: SparkSession, root: str) -> DataFrame:
+    """(document, id) pairs that are new at their step, with the previous id."""
     return changed_rows(assignments(spark, root)).select(
         "run_id", "step", "doc_uuid", "cluster_id", "prev_cluster_id")
 
@@ -117,6 +119,7 @@ def changed_members(assigned: DataFrame) -> DataFrame:
 
 
 def changed_cluster_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every member of every changed cluster, with its position by arrival."""
     members = changed_members(assignments(spark, root))
     w = Window.partitionBy("run_id", "step", "cluster_id").orderBy("first_seq", "doc_uuid")
     return members.select("run_id", "step", "doc_uuid", "cluster_id", "first_seq",
@@ -141,6 +144,7 @@ def change_feed(assigned: DataFrame) -> DataFrame:
 
 
 def replay_change_feed_df(spark: SparkSession, root: str) -> DataFrame:
+    """The change feed of every run, without writing it."""
     return change_feed(assignments(spark, root))
 
 
@@ -168,12 +172,14 @@ def caption(updates="updates", cluster_id="cluster_id"):
 
 
 def format_feed(feed: DataFrame) -> DataFrame:
+    """Caption each change record and render its members as JSON."""
     docs = F.to_json(F.transform("members", lambda m: F.struct(m.alias("uuid"))))
     return feed.select("run_id", "step", "first_doc", "updates",
                        caption().alias("caption"), docs.alias("documents_json"))
 
 
 def format_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Captioned change records with their documents as JSON."""
     return format_feed(replay_change_feed_df(spark, root))
 
 
@@ -186,6 +192,7 @@ def document_moves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_size_history(spark: SparkSession, root: str) -> DataFrame:
+    """Size and earliest document of every stable cluster at every step."""
     return (assignments(spark, root).groupBy("run_id", "step", "cluster_id")
             .agg(F.min(F.struct("first_seq", "doc_uuid")).alias("_f"), F.count("*").alias("size"))
             .select("run_id", "step", "cluster_id", F.col("_f.doc_uuid").alias("first_doc"), "size"))

@@ -11,6 +11,7 @@ from textflock.sources.tables import read_table
 
 
 def doc_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The embedded documents with their declared schema."""
     return read_table(spark, root, "doc_vectors")
 
 
@@ -27,6 +28,7 @@ def with_threshold(df: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 
 def l2_normalize(spark: SparkSession, root: str) -> DataFrame:
+    """Each row's embedding divided by its norm (NULL where undefined)."""
     return doc_vectors(spark, root).select("seq", "doc_uuid", V.unit_vector("embedding").alias("unit"))
 
 
@@ -43,6 +45,7 @@ FROM doc_vectors
 
 def vector_quality_rows(dv: DataFrame, dim: int = V.DEFAULT_DIM,
                         model: str = V.DEFAULT_MODEL) -> DataFrame:
+    """Each row with its fitness ``status`` for clustering."""
     return dv.withColumn("status", V.quality_status("embedding", "model_version", dim, model))
 
 
@@ -84,6 +87,7 @@ def usable_split(spark: SparkSession, root: str, dim: int = V.DEFAULT_DIM,
 
 def usable_vectors(spark: SparkSession, root: str, dim: int = V.DEFAULT_DIM,
                    model: str = V.DEFAULT_MODEL) -> DataFrame:
+    """The clustering input: usable rows with unit vectors and thresholds."""
     return usable_split(spark, root, dim, model)[0]
 
 

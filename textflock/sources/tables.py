@@ -8,6 +8,7 @@ from textflock.sources.schemas import SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
+    """The Parquet path of a table under a root folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -57,6 +57,7 @@ def upsert_stream(stream: DataFrame, out: str) -> None:
 
 
 def current_store(spark: SparkSession, out: str) -> DataFrame:
+    """The newest committed version of the document store."""
     from textflock.streaming.runner import committed_versions
     versions = committed_versions(spark, f"{out}/store")
     if not versions:

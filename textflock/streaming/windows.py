@@ -27,12 +27,14 @@ MESSAGE_KEYS = T.StructType([
 
 
 def message_counts(keys: DataFrame) -> DataFrame:
+    """Distinct messages and documents per feed and hour."""
     return keys.groupBy("feed", "window_start").agg(
         F.countDistinct("message_id").alias("messages"),
         F.countDistinct("uuid").alias("documents"))
 
 
 def message_rate_stream(stream: DataFrame, out: str) -> None:
+    """Append each micro-batch's message keys and emit the windows it updated."""
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -84,6 +86,7 @@ def daily_counts(rows: DataFrame) -> DataFrame:
 
 
 def daily_activity_stream(stream: DataFrame, out: str) -> None:
+    """Append each micro-batch's rows and emit the feed-days it updated."""
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
