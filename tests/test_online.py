@@ -165,3 +165,19 @@ def test_replayed_global_step_changes_nothing(spark):
     key = lambda out: sorted((r.step, r.cluster_id, r.updates, tuple(r.members))
                              for r in read_feed(spark, out).collect())
     assert key(once) == key(twice)
+
+
+def test_text_stream_rejects_undecodable_messages(spark, root):
+    from textflock.streaming.clustering_jobs import cluster_text_stream
+    out = tempfile.mkdtemp(prefix="tf-text-")
+    feed = cluster_text_stream(spark, root, out=out)
+    assert feed.count() > 0
+    got = {r.message_id for r in spark.read.parquet(f"{out}/rejects").collect()}
+    want = set()
+    for r in spark.read.parquet(f"{root}/bus_messages.parquet").collect():
+        keys = set((r.attributes or {}).keys())
+        if "text" not in keys or "uuid" not in keys:
+            want.add(r.message_id)
+    assert got == want
+    captions = {r.caption.split(":")[0] for r in feed.collect()}
+    assert captions <= {"New cluster", "Update"}
