@@ -34,7 +34,8 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
-def _unit_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def unit_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every unit, and the number of the first unit of each row."""
     starts, ends, _ = W.word_spans(raw, offsets)
     mark, alnum = _PUNCTUATION[raw], _ALNUM[raw]
     letter = alnum.copy()  # also the Latin letters from À to ÿ
@@ -45,6 +46,15 @@ def _unit_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def hash_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words without marks of punctuation and with A-Z folded, and each row's first."""
+    raw, offsets = W.text_bytes(column)
+    raw = raw | ((raw - np.uint8(65) < 26) * np.uint8(32))
+    starts, ends, first = unit_spans(raw, offsets)
+    word = ~_PUNCTUATION[raw[starts]]
+    return W.hash_spans(raw, starts[word], ends[word]), np.concatenate(([0], np.cumsum(word)))[first]
+
+
 class UnitEncoder:
     """Ids of texts by lookup; units not met yet go through the tokenizer."""
 
@@ -68,7 +78,7 @@ class UnitEncoder:
             self._clear()
         raw, offsets = W.text_bytes(column)
         raw = raw | ((raw - np.uint8(65) < 26) * np.uint8(32))  # the tokenizer folds case
-        starts, ends, first = _unit_spans(raw, offsets)
+        starts, ends, first = unit_spans(raw, offsets)
         hashes = W.hash_spans(raw, starts, ends)
         slot = (hashes >> np.uint64(64 - _SLOTS_BITS)).astype(np.int64)
         unit = self.unit[slot].astype(np.int64)
