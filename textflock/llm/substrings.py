@@ -66,7 +66,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     spark = docs.sparkSession
     ship_package(spark)
     shuffles = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts, blocks = 4 * shuffles, next_prime(16 * shuffles)
+    parts, blocks = shuffles, next_prime(4 * shuffles)  # at most parts x blocks rows carry the marks
     lowest = -(1 << 63)
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(lowest)).alias("doc"), F.col(text_col).cast("string").alias("text"))
 
