@@ -61,10 +61,13 @@ def test_index_is_exact():
         terms = np.flatnonzero(rng.random(30) < 0.2)
         weights = rng.random(len(terms))
         scores = dense[:, terms] @ weights
-        found, _ = index.above(terms, weights, 0.4)
-        assert found.tolist() == np.flatnonzero(scores >= 0.4).tolist()
         nearest, best = index.nearest(terms, weights, 7)
         assert np.allclose(best, np.sort(scores[scores > 0])[::-1][:7])
+    queries = rng.random((90, 30)) < 0.2
+    query, item, score = index.matches(*np.nonzero(queries), 0.9)
+    want = queries @ dense.T
+    assert set(zip(query.tolist(), item.tolist())) == set(zip(*(x.tolist() for x in np.nonzero(want >= 0.9)))) and len(query)
+    assert np.allclose(score, want[query, item])
 
 
 def test_components(spark):

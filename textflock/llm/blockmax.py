@@ -12,6 +12,7 @@ import numpy as np
 from textflock.llm.words import ragged
 
 BLOCK = 16
+_CELLS = 1 << 21  # scores held at a time
 
 
 class BlockMaxIndex:
@@ -40,14 +41,30 @@ class BlockMaxIndex:
         wanted = blocks[self.item[at] // BLOCK]
         return np.bincount(self.item[at[wanted]], self.weight[at[wanted]] * weight[wanted], self.items)
 
-    def above(self, terms: np.ndarray, weights: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """All items that score ``least`` or more, and their scores."""
-        blocks = self._bounds(terms, weights) >= least - 1e-9
-        if not blocks.any():
-            return np.empty(0, np.int64), np.empty(0)
-        scores = self._scores(terms, weights, blocks)
-        found = np.flatnonzero(scores >= least)
-        return found, scores[found]
+    def matches(self, query: np.ndarray, term: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All items that score ``least`` or more for many queries at once.
+
+        ``query`` and ``term`` are the queries' terms, sorted by query, each of weight 1.
+        Returns query, item and score of every match.
+        """
+        out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        blocks, step = self.items // BLOCK + 1, max(1, _CELLS // max(self.items, 1))
+        for low in range(0, int(query.max(initial=-1)) + 1, step):
+            a, b = np.searchsorted(query, (low, low + step))
+            q, t = query[a:b] - low, term[a:b]
+            counts = self.first_block[t + 1] - self.first_block[t]
+            at = ragged(self.first_block[t], counts)
+            wanted = np.bincount(np.repeat(q, counts) * blocks + self.block[at], self.most[at], step * blocks) >= least - 1e-9
+            some = wanted.reshape(step, blocks).any(1)[q]
+            q, t = q[some], t[some]
+            counts = self.first[t + 1] - self.first[t]
+            at, q = ragged(self.first[t], counts), np.repeat(q, counts)
+            some = wanted[q * blocks + self.item[at] // BLOCK]
+            at, q = at[some], q[some]
+            scores = np.bincount(q * self.items + self.item[at], self.weight[at])
+            found = np.flatnonzero(scores >= least)
+            out.append((found // max(self.items, 1) + low, found % max(self.items, 1), scores[found]))
+        return tuple(map(np.concatenate, zip(*out)))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` highest scores over 0 and their items; ties go to the lower item."""

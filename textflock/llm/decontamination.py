@@ -52,8 +52,6 @@ class BenchmarkIndex:
         weight = idf[term] * count * (_K1 + 1) / (count + _K1 * (1 - _B + _B * sizes[item] / mean))
         weight /= np.bincount(item, weight, len(items))[item]
         self.index = BlockMaxIndex(item, term, weight, len(self.terms))
-        self.most = np.zeros(len(self.terms) + 1)  # the largest weight of each term; the last one is no term
-        np.maximum.at(self.most, term, weight)
         self.there = np.zeros(1 << 20, bool)
         self.there[(self.terms >> np.uint64(44)).astype(np.int64)] = True
 
@@ -120,14 +118,13 @@ def _matches(docs: DataFrame, index: BenchmarkIndex, least_score: float, least_o
                 start = np.repeat(first[:-1], counts) + W.ragged(np.zeros(len(counts), np.int64), counts) * stride
                 row = np.repeat(np.arange(part.num_rows), counts)
                 end = np.minimum(start + 2 * stride, first[row + 1])
-                bound = np.concatenate(([0], np.cumsum(index.most[term])))
+                at = W.ragged(start, end - start)
+                query = np.repeat(np.arange(len(start)), end - start)
+                query = np.unique((query * (len(index.terms) + 1) + term[at])[term[at] < len(index.terms)])
                 out = []
-                for i in np.flatnonzero(bound[end] - bound[start] >= least_score - 1e-9).tolist():
-                    query = np.unique(term[start[i]:end[i]])
-                    query = query[query < len(index.terms)]
-                    for item, score in zip(*index.index.above(query, np.ones(len(query)), least_score)):
-                        if overlap := index.verified(words[start[i]:end[i]], int(item), least_overlap):
-                            out.append((part.column("doc")[int(row[i])].as_py(), int(index.ids[item]), min(float(score), 1.0), *overlap))
+                for i, item, score in zip(*index.index.matches(query // (len(index.terms) + 1), query % (len(index.terms) + 1), least_score)):
+                    if overlap := index.verified(words[start[i]:end[i]], int(item), least_overlap):
+                        out.append((part.column("doc")[int(row[i])].as_py(), int(index.ids[item]), min(float(score), 1.0), *overlap))
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out), (pa.int64(), pa.int64(), *[pa.float64()] * 3))],
                                                      ["doc", "item_id", "score", "question_overlap", "answer_overlap"])

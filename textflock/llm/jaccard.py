@@ -28,11 +28,12 @@ from textflock.llm.components import connected_components
 from textflock.llm.counttree import GROUPS, close_pairs, count_vector
 from textflock.llm.embeddings import _groups
 from textflock.llm.packed import pack, unpack
-from textflock.llm.repeats import SKETCH_BITS, repeat_sketch
+from textflock.llm.repeats import repeat_sketch
 from textflock.session import materialize, ship_package
 
 WORDS = 5
 PERCENT = 75
+SKETCH_BITS = 27
 _LOWEST = 3
 
 
@@ -75,10 +76,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(size), pa.array(mark[0]), pa.array(mark[1]), pa.array(shared, pa.binary())], ["doc", "n", "f1", "f2", "shared"])
 
     every = materialize(rows.mapInArrow(sets, "doc long, n long, f1 long, f2 long, shared binary"), "shingle-sets")
+    sketch.unpersist()
     same = ["n", "f1", "f2"]
     classes = every.where("shared is not null").groupBy(*same).agg(F.min("doc").alias("first"), F.min("shared").alias("shared"))
     classes = materialize(classes, "shingle-classes")
-    links = _links_between(classes.select(F.col("first").alias("doc"), "n", "shared"), percent, min(sketch_bits, 26))
+    links = _links_between(classes.select(F.col("first").alias("doc"), "n", "shared"), percent, min(sketch_bits, 25))
     groups = materialize(classes.select(*same, "first").join(connected_components(links).withColumnRenamed("id", "first"), "first", "left")
                          .select(*same, F.coalesce("component_id", "first").alias("component_id")), "groups")
     found = every.select("doc", *same).join(groups, same, "left")
@@ -108,6 +110,7 @@ def _links_between(classes: DataFrame, percent: int, sketch_bits: int) -> DataFr
                                                  ["doc", "n", "shared", "keys", "counts"])
 
     some = materialize(classes.mapInArrow(candidates, "doc long, n long, shared binary, keys array<long>, counts array<int>"), "similar-candidates")
+    sketch.unpersist()
     lowest = some.select("doc", F.explode(F.slice("keys", 1, _LOWEST)).alias("key"))
     pivots = lowest.groupBy("key").agg(F.min("doc").alias("a"), F.count("*").alias("n")).where("n > 1").select("key", "a")
     near = materialize(_verified(lowest.join(pivots, "key").where("a < doc").select("a", F.col("doc").alias("b")).distinct(), some, percent), "near-links")

@@ -18,10 +18,10 @@ from textflock.llm import words as W
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 _SLOTS_BITS, _MOST_UNITS = 21, 3_000_000
-_PUNCTUATION = np.zeros(256, bool)
-_PUNCTUATION[[c for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'"]] = True  # 's and the like are units of the tokenizer
-_ALNUM = np.zeros(256, bool)
-_ALNUM[[c for c in range(128) if chr(c).isalnum()]] = True
+_ALNUM, _MARK = 1, 2
+_KIND = np.zeros(256, np.uint8)
+_KIND[[c for c in range(128) if chr(c).isalnum()]] = _ALNUM
+_KIND[[c for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'"]] = _MARK  # 's and the like are units of the tokenizer
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -36,14 +36,19 @@ def tokenizer_json(path: str | None = None) -> str:
 
 def unit_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte and end of every unit, and the number of the first unit of each row."""
-    starts, ends, _ = W.word_spans(raw, offsets)
-    mark, alnum = _PUNCTUATION[raw], _ALNUM[raw]
-    letter = alnum.copy()  # also the Latin letters from À to ÿ
-    letter[1:] |= (raw[:-1] == 0xC3) & (raw[1:] != 0x97) & (raw[1:] != 0xB7)
-    inner = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & alnum[1:])) + 1
-    inner = inner[~np.isin(inner, offsets)] if len(inner) else inner
-    starts, ends = np.union1d(starts, inner), np.union1d(ends, inner)
-    return starts, ends, np.searchsorted(starts, offsets)
+    first, last = W.word_edges(raw, offsets)
+    kind = _KIND[raw]
+    mark, alnum = kind == _MARK, kind == _ALNUM
+    letter = (raw[:-1] == 0xC3) & (raw[1:] != 0x97) & (raw[1:] != 0xB7)  # also the Latin letters from À to ÿ
+    letter |= alnum[1:]
+    between = mark[:-1] & alnum[1:]
+    between[1:] |= letter[:-1] & mark[2:]
+    if len(raw) > 1:
+        between[0] |= alnum[0] & mark[1]
+    first[1:] |= between
+    last[:-1] |= between
+    starts = np.flatnonzero(first)
+    return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
 def hash_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +56,7 @@ def hash_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     raw, offsets = W.text_bytes(column)
     raw = raw | ((raw - np.uint8(65) < 26) * np.uint8(32))
     starts, ends, first = unit_spans(raw, offsets)
-    word = ~_PUNCTUATION[raw[starts]]
+    word = _KIND[raw[starts]] != _MARK
     return W.hash_spans(raw, starts[word], ends[word]), np.concatenate(([0], np.cumsum(word)))[first]
 
 

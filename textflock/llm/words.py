@@ -72,8 +72,8 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         at = to
 
 
-def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and end of every word, and the number of the first word of each row."""
+def word_edges(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Masks of the bytes that are the first and the last one of a word."""
     inside = (raw != 0x20) & (raw - np.uint8(9) > 4)
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
@@ -82,6 +82,12 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     first[edges] = inside[edges]
     ends = offsets[1:][np.diff(offsets) > 0] - 1
     last[ends] = inside[ends]
+    return first, last
+
+
+def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every word, and the number of the first word of each row."""
+    first, last = word_edges(raw, offsets)
     starts = np.flatnonzero(first)
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
