@@ -62,8 +62,8 @@ def _sequences(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, leng
             ends = np.cumsum(sizes)
             lo = np.searchsorted(ends, np.arange(n) * length, "right")
             hi = np.searchsorted(ends, np.arange(1, n + 1) * length, "left") + 1
-            codec = pa.Codec("zstd")
-            data = [codec.compress(x.view(np.uint8).reshape(length, 2).T.tobytes(), asbytes=True) for x in ids[:n * length].astype("<u2").reshape(n, length)]
+            codec = pa.Codec("zstd", compression_level=6)
+            data = [codec.compress(x.tobytes(), asbytes=True) for x in ids[:n * length].astype("<u2").reshape(n, length)]
             members = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(hi - lo))), pa.int32()),
                                                pa.array(docs_, from_pandas=True).take(pa.array(W.ragged(lo, hi - lo))))
             return pa.RecordBatch.from_arrays([pa.array(np.full(n, task), pa.int32()), pa.array(np.arange(number, number + n)), pa.array(data, pa.binary()), members],
@@ -120,7 +120,7 @@ def write_training_order(docs: DataFrame, path: str, key: int, tokenizer: str |
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd")
         for batch in batches:
-            data = [np.frombuffer(codec.decompress(x.as_buffer(), 2 * length), np.uint8).reshape(2, length).T.tobytes() for x in batch.column("packed")]
+            data = [codec.decompress(x.as_buffer(), 2 * length, asbytes=True) for x in batch.column("packed")]
             yield pa.RecordBatch.from_arrays([batch.column("shard"), pa.array(data, pa.binary())], ["shard", "record"])
 
     index = made.withColumn("slot", slot("task", "place")).withColumn("shard", F.floor(F.col("slot") / per_shard))
