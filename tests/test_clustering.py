@@ -81,9 +81,9 @@ def test_assign_clusters_is_nearest_final_subcluster(spark, any_root):
         assert math.isclose(r.sq_dist, sq(d.unit, best[1]), abs_tol=1e-9)
 
 
-def test_assign_plans_agree(spark, root):
-    a = CL.assign_to_summaries(spark, root, strategy="broadcast")
-    b = CL.assign_to_summaries(spark, root, strategy="join")
+def test_many_blocks_of_centroids_give_the_same_answer(spark, root):
+    a = CL.assign_to_summaries(spark, root)
+    b = CL.assign_to_summaries(spark, root, block_bytes=20_000)
     key = lambda df: sorted((r.doc_uuid, r.summary_id, round(r.sq_dist, 9)) for r in df.collect())
     assert key(a) == key(b)
 
@@ -105,9 +105,8 @@ def test_approx_assign_bounds_with_many_summaries(spark):
                                             " n long, ss double")
     p_df = spark.createDataFrame(points, "doc_uuid string, feed_id long, unit array<double>")
     from textflock.operators.assign import nearest_centroid
-    approx = nearest_centroid(p_df, s_df, ["feed_id"], point_id=["doc_uuid"], vector="unit",
-                              centroid_id="summary_id", centroid="centroid", approximate=True,
-                              exact_below=64).collect()
+    approx = nearest_centroid(p_df, s_df, ["feed_id"], vector="unit",
+                              centroid_id="summary_id", centroid="centroid", approximate=True).collect()
     assert len(approx) == len(points)
     exact_hits = 0
     pts = {p[0]: p[2] for p in points}
@@ -131,9 +130,3 @@ def test_birch_fit_global_counts_every_row(spark, root):
     model = CL.birch_fit(spark, root, shards=8, fan_in=2)
     total = model.agg(F.sum("n")).first()[0]
     assert total == usable_vectors(spark, root).count()
-
-
-def test_max_clusters_guard_stops_runaway_feeds(spark, root):
-    import pytest
-    with pytest.raises(Exception, match="subclusters"):
-        CL.birch_fit_keyed(spark, root, max_clusters=2).collect()

@@ -4,6 +4,8 @@ import math
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import Window, functions as F
 
 from tests.brute import online_keyed_by_rules
@@ -105,10 +107,13 @@ def test_windows_match_whole_table(spark, root):
                 windows.FEED_DAILY_ACTIVITY_SQL)
 
 
-def test_global_feed_one_row_batches_equal_keyed(spark):
+@pytest.mark.parametrize("angles", [
+    [("a", 0), ("b", 80), ("c", 170), ("d", 110), ("e", 100), ("f", 90)],
+    [("a", 0), ("b", 90), ("c", 0), ("d", 0)],  # the saved clusters would join if they were fitted again
+    [("a", 0), ("b", 95), ("a", 60), ("c", 40), ("b", 50)]])
+def test_global_feed_one_row_batches_equal_keyed(spark, angles):
     # with one row per micro-batch and one key, the global clusterer's feed
     # equals the per-key clusterer's feed
-    angles = [("a", 0), ("b", 80), ("c", 170), ("d", 110), ("e", 100), ("f", 90)]
     src = tempfile.mkdtemp(prefix="textflock-land3-")
     for i, (u, a) in enumerate(angles):
         row = [(i + 1, u, 1, "t" + u, [math.cos(math.radians(a)), math.sin(math.radians(a))],
@@ -172,6 +177,8 @@ def test_text_stream_rejects_undecodable_messages(spark, root):
     out = tempfile.mkdtemp(prefix="tf-text-")
     feed = cluster_text_stream(spark, root, out=out)
     assert feed.count() > 0
+    cluster_text_stream(spark, root, out=out)  # a restart without new input
+    assert spark.read.json(f"{out}/updates").count() == feed.count()
     got = {r.message_id for r in spark.read.parquet(f"{out}/rejects").collect()}
     want = set()
     for r in spark.read.parquet(f"{root}/bus_messages.parquet").collect():
@@ -181,3 +188,25 @@ def test_text_stream_rejects_undecodable_messages(spark, root):
     assert got == want
     captions = {r.caption.split(":")[0] for r in feed.collect()}
     assert captions <= {"New cluster", "Update"}
+
+
+def test_bus_with_only_bad_messages_gives_no_documents(spark, root, tmp_path):
+    # messages without a text attribute, made from given ones
+    bad = spark.read.parquet(f"{root}/bus_messages.parquet").limit(20).withColumn(
+        "attributes", F.create_map(F.lit("uuid"), F.lit("u")))
+    bad.coalesce(1).write.parquet(str(tmp_path / "land"))
+    (file,) = (tmp_path / "land").glob("part-*")
+    file.rename(tmp_path / "bus_messages.parquet")
+    assert ingest.ingest_messages(spark, str(tmp_path)).count() == 0
+    assert ingest.embed_messages(spark, str(tmp_path)).count() == 0
+
+
+def test_days_do_not_follow_the_session_time_zone(spark, root):
+    read = lambda: sorted(map(str, windows.feed_daily_activity(spark, root).collect()))
+    want = read()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert read() == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

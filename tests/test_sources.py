@@ -5,7 +5,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from textflock.operators.summaries import key_by
 from textflock.sources.sinks import as_kafka_records, from_kafka_records, write_updates
 from textflock.sources.tables import from_records
 
@@ -17,12 +16,6 @@ def test_from_records_numbers_in_list_order(spark):
     assert [(r.seq, r.uuid) for r in df.orderBy("seq").collect()] == [(1, "b"), (2, "a"), (3, "a")]
 
 
-def test_key_by_constant_and_column(spark):
-    df = spark.createDataFrame([(1, "x"), (2, "y")], "feed_id long, t string")
-    assert {r.key for r in key_by(df, 1).collect()} == {1}
-    assert sorted(r.key for r in key_by(df, "feed_id").collect()) == [1, 2]
-
-
 def test_kafka_mapping_round_trip(spark):
     # a made-up message
     msgs = spark.createDataFrame(
@@ -35,13 +28,14 @@ def test_kafka_mapping_round_trip(spark):
     assert bytes(back.payload) == "é x".encode() and back.ordering_key == "feed-a"
 
 
-def test_write_updates_appends_json_lines(spark):
+def test_write_updates_replaces_a_repeated_batch(spark):
     out = tempfile.mkdtemp(prefix="textflock-updates-")
     df = spark.createDataFrame(
         [("New cluster: A", 1, [("a", "t")])],
         "caption string, updates long, documents array<struct<uuid:string,text:string>>")
-    write_updates(df, out)
-    write_updates(df, out)
+    write_updates(df, out, 0)
+    write_updates(df, out, 0)
+    write_updates(df, out, 1)
     rows = spark.read.json(out).collect()
     assert len(rows) == 2
     assert json.loads(rows[0].documents) == [{"uuid": "a", "text": "t"}]

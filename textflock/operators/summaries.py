@@ -28,20 +28,3 @@ def feature_sums(df: DataFrame, keys: Sequence[str], vector_col: str) -> DataFra
     ls = per_pos.groupBy(*keys).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("pos", "s"))), lambda e: e["s"]).alias("ls"))
     return scalar.join(ls, keys, "inner")
-
-
-def key_by(df: DataFrame, key) -> DataFrame:
-    """Attach the ``key`` column that scopes clustering state.
-
-    ``key`` is a column name, a Column, or a constant: a constant gives one
-    global key, as a single-stream clusterer uses.
-    """
-    from pyspark.sql import Column
-
-    if isinstance(key, Column):
-        expr = key
-    elif isinstance(key, str) and key in df.columns:
-        expr = F.col(key)
-    else:
-        expr = F.lit(key)
-    return df.withColumn("key", expr)

@@ -22,16 +22,10 @@ def fit_feeds(usable: DataFrame, threshold="threshold", keys: Sequence[str] = ("
     return B.with_radius(model)
 
 
-def birch_fit_keyed(spark: SparkSession, root: str, max_clusters: int | None = None) -> DataFrame:
-    """Per feed, threshold subclusters of its usable vectors in arrival order.
-
-    ``max_clusters`` stops the job when a feed's model passes that many
-    subclusters (near-orthogonal vectors give about one per row), with
-    advice to raise the threshold or split the key.
-    """
+def birch_fit_keyed(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed, threshold subclusters of its usable vectors in arrival order."""
     usable = usable_vectors(spark, root).select("seq", "feed_id", "unit", "threshold")
-    return fit_feeds(usable, max_clusters=max_clusters).select(
-        "feed_id", "subcluster", "n", "ls", "ss", "radius")
+    return fit_feeds(usable).select("feed_id", "subcluster", "n", "ls", "ss", "radius")
 
 
 def feed_model_stats(model: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,13 +70,13 @@ def latest_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_uuid", "l.feed_id", "first_seq", V.unit_vector("l.embedding").alias("unit"))
 
 
-def assign_clusters(spark: SparkSession, root: str, strategy: str = "auto") -> DataFrame:
+def assign_clusters(spark: SparkSession, root: str, block_bytes: int = A.DEFAULT_BLOCK_BYTES) -> DataFrame:
     """Every document labelled with the nearest final subcluster of its feed."""
     model = materialize(birch_fit_keyed(spark, root).select(
         "feed_id", "subcluster", V.centroid().alias("centroid")), "feed-model")
     docs = latest_documents(spark, root)
-    out = A.nearest_centroid(docs, model, ["feed_id"], point_id=["doc_uuid"], vector="unit",
-                             centroid_id="subcluster", centroid="centroid", strategy=strategy)
+    out = A.nearest_centroid(docs, model, ["feed_id"], vector="unit",
+                             centroid_id="subcluster", centroid="centroid", block_bytes=block_bytes)
     return out.select("doc_uuid", "feed_id", "first_seq", "subcluster", "sq_dist")
 
 
@@ -91,12 +85,12 @@ def _summary_centroids(spark: SparkSession, root: str) -> DataFrame:
         "feed_id", "summary_id", V.centroid().alias("centroid"))
 
 
-def assign_to_summaries(spark: SparkSession, root: str, strategy: str = "auto") -> DataFrame:
+def assign_to_summaries(spark: SparkSession, root: str, block_bytes: int = A.DEFAULT_BLOCK_BYTES) -> DataFrame:
     """Each document labelled with the nearest stored summary of its feed."""
     docs = latest_documents(spark, root)
     out = A.nearest_centroid(docs, _summary_centroids(spark, root), ["feed_id"],
-                             point_id=["doc_uuid"], vector="unit", centroid_id="summary_id",
-                             centroid="centroid", strategy=strategy)
+                             vector="unit", centroid_id="summary_id",
+                             centroid="centroid", block_bytes=block_bytes)
     return out.select("doc_uuid", "feed_id", "summary_id", "sq_dist")
 
 
@@ -124,20 +118,15 @@ FROM p GROUP BY doc_uuid, feed_id
 """
 
 
-def approx_assign_clusters(spark: SparkSession, root: str, exact_below: int = 64,
-                           probe_fraction: float = 0.25) -> DataFrame:
-    """Like ``assign_to_summaries`` with an inverted-file search per feed.
+def approx_assign_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Like ``assign_to_summaries``, searching only the lists that may hold a nearer summary.
 
-    Feeds with fewer than ``exact_below`` summaries are scanned exactly;
-    larger ones probe the lists of the nearest ``probe_fraction`` of their
-    coarse centers.  The reported distance is always the true distance to
-    the chosen summary.
+    The reported distance is always the true distance to the chosen summary,
+    whose square is at most 10 % above the smallest.
     """
     docs = latest_documents(spark, root)
-    out = A.nearest_centroid(docs, _summary_centroids(spark, root), ["feed_id"],
-                             point_id=["doc_uuid"], vector="unit", centroid_id="summary_id",
-                             centroid="centroid", approximate=True, exact_below=exact_below,
-                             probe_fraction=probe_fraction)
+    out = A.nearest_centroid(docs, _summary_centroids(spark, root), ["feed_id"], vector="unit",
+                             centroid_id="summary_id", centroid="centroid", approximate=True)
     return out.select("doc_uuid", "feed_id", "summary_id", "sq_dist")
 
 
@@ -157,19 +146,20 @@ def global_fit(usable: DataFrame, threshold: float = V.DEFAULT_THRESHOLD, shards
     Rows go to shard ``pmod(seq, shards)`` (by data, not by Spark partition,
     so reruns agree), each shard is folded in ``seq`` order, and the shard
     models are merged in rounds of ``fan_in``.  ``previous`` (a model with
-    ``subcluster, n, ls, ss``) is extended: the new summaries are folded into
-    it last.
+    ``subcluster, n, ls, ss``) is extended: its subclusters are taken over as
+    they are, then the new summaries are added.
     """
     sharded = usable.withColumn("_shard", F.pmod(F.col("seq"), F.lit(shards)))
     shard_models = B.fit_vectors(sharded, ["_shard"], ["seq"], "unit", threshold)
     model = B.merge_rounds(shard_models, "_shard", ["subcluster"], threshold, fan_in=fan_in,
                            groups=shards)
     if previous is not None:
-        both = (previous.select(F.lit(0).cast("long").alias("_g"), "subcluster", "n", "ls", "ss")
-                .unionByName(model.select(F.lit(1).cast("long").alias("_g"), "subcluster", "n",
-                                          "ls", "ss")))
-        model = B.fold_summaries(both.withColumn("_k", F.lit(0)), ["_k"], ["_g", "subcluster"],
-                                 n="n", ls="ls", ss="ss", threshold=threshold).drop("_k")
+        columns = ["subcluster", "n", "ls", "ss"]
+        both = (previous.select(*columns).withColumn("_saved", F.lit(True))
+                .unionByName(model.select(*columns).withColumn("_saved", F.lit(False))))
+        model = B.fold_summaries(both.withColumn("_k", F.lit(0)).withColumn("_g", F.when(F.col("_saved"), 0).otherwise(1)),
+                                 ["_k"], ["_g", "subcluster"], n="n", ls="ls", ss="ss",
+                                 threshold=threshold, saved="_saved").drop("_k")
     return B.with_radius(model)
 
 

@@ -3,12 +3,11 @@
 Jobs that cut lineage or materialize intermediate tables write under the
 folder named by ``spark.checkpoint.dir``.  On a cluster that setting names
 shared storage, so written tables survive the loss of any executor.  It is
-only filled in here when the session has none, as in local tests.
+only filled in here when the session has none.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,8 +41,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Taken from the session; a private temporary folder is set only when the
-    session names none.
+    Taken from the session.  Where it names none, a new folder under ``/tmp`` of
+    Hadoop's default file system is set, which on a cluster is shared storage; a
+    cluster whose default is the local file system must name a folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,7 +51,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="textflock-checkpoints-")
+        path = sc._jvm.org.apache.hadoop.fs.Path(f"/tmp/textflock-{uuid.uuid4().hex}")
+        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        if fs.getScheme() == "file" and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = path.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 

@@ -11,7 +11,7 @@ over the key table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from textflock.functions import messages as M
 from textflock.functions.vectors import quality_status
@@ -85,12 +85,18 @@ def daily_counts(rows: DataFrame) -> DataFrame:
                          "unusable")
 
 
+def utc_day(time: str) -> Column:
+    """The UTC calendar day of a timestamp, in any session time zone."""
+    days = F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def daily_activity_stream(stream: DataFrame, out: str) -> None:
     """Append each micro-batch's rows and emit the feed-days it updated."""
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("seq", "feed_id", F.to_date("embedded_at").alias("day"), "doc_uuid",
+        rows = batch.select("seq", "feed_id", utc_day("embedded_at").alias("day"), "doc_uuid",
                             F.when(quality_status() != "ok", 1).otherwise(0).alias("unusable"))
         write_batch_partition(rows, f"{out}/rows", batch_id)
         upto = spark.read.schema(ROW_KEYS).parquet(f"{out}/rows").where(F.col("batch_id") <= batch_id)
