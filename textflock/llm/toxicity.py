@@ -24,12 +24,12 @@ from textflock.llm.tokens import hash_terms
 from textflock.llm.totals import total_counts
 from textflock.session import ship_package
 
-MOST_EXAMPLES = 200_000
+MOST_EXAMPLES = 50_000
 NEAREST = 10
 LEAST_EVIDENCE = 30.0  # log-likelihood ratio; by chance about one word in 20 million
 TOXIC_FROM = 0.7
 BROADCAST_LABELS = 2_000_000  # 12 bytes each
-_TERM_BITS = 22
+_TERM_BITS = 21
 
 
 def _evidence(toxic: np.ndarray, clean: np.ndarray, toxic_rows: int, clean_rows: int) -> np.ndarray:
@@ -150,8 +150,11 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
         row, words, _ = _distinct_terms(part.column("text"))
         return part.column("label").to_numpy()[row].astype(np.int64) << _TERM_BITS | (words >> np.uint64(64 - _TERM_BITS)).astype(np.int64), None
 
-    clean, toxic = total_counts(rows.select("text", "label"), "text", by_label, 2 << _TERM_BITS).reshape(2, -1).astype(float)
-    useful = spark.sparkContext.broadcast(np.flatnonzero(_evidence(toxic, clean, toxic_rows, clean_rows) >= LEAST_EVIDENCE))
+    clean, toxic = total_counts(rows.select("text", "label"), "text", by_label, 2 << _TERM_BITS).reshape(2, -1)
+    seen = np.flatnonzero(toxic * float(clean_rows) > clean * float(toxic_rows))
+    evidence = _evidence(toxic[seen].astype(float), clean[seen].astype(float), toxic_rows, clean_rows)
+    useful = spark.sparkContext.broadcast(seen[evidence >= LEAST_EVIDENCE])
+    del clean, toxic, seen, evidence
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
