@@ -22,14 +22,16 @@ from textflock.llm.blockmax import BlockMaxIndex
 from textflock.llm.packed import bounds, pack, unpack
 from textflock.llm.tokens import hash_terms
 from textflock.llm.totals import total_counts
-from textflock.session import ship_package
+from textflock.session import materialize, ship_package
 
-MOST_EXAMPLES = 50_000
+MOST_EXAMPLES = 10_000
 NEAREST = 10
+VOCABULARY = 300
 LEAST_EVIDENCE = 30.0  # log-likelihood ratio; by chance about one word in 20 million
 TOXIC_FROM = 0.7
 BROADCAST_LABELS = 2_000_000  # 12 bytes each
 _TERM_BITS = 21
+_CALIBRATE = 1000  # entries whose votes fit the calibration
 
 
 def _evidence(toxic: np.ndarray, clean: np.ndarray, toxic_rows: int, clean_rows: int) -> np.ndarray:
@@ -88,8 +90,9 @@ class ToxicityModel:
         self.base = toxic_rows / max(toxic_rows + clean_rows, 1)
         self.nothing = (label[self.empty].sum() + self.base) / (len(self.empty) + 1)  # the rate among texts without any such word
         votes, truth, weight = [], [], []
-        for i, (t, c) in enumerate(self.keys):
-            n, toxic_n = self.counts[i]
+        step = max(1, len(self.keys) // _CALIBRATE)
+        for i in range(0, len(self.keys), step):
+            (t, c), (n, toxic_n) = self.keys[i], self.counts[i]
             for y, many in ((1, toxic_n), (0, n - toxic_n)):
                 if many:
                     votes.append(self.vote(np.array(t, np.int64), np.array(c), without=(i, y))[0])
@@ -135,12 +138,14 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
                  most_examples: int = MOST_EXAMPLES, nearest: int = NEAREST) -> ToxicityModel:
     """Learn from labelled texts; rows without text or label are left out.
 
-    Words are counted over all rows.  Beyond ``most_examples`` rows the examples are a
+    Words are counted over all rows; equal texts count once, or the words of a much
+    copied text would seem telling.  The ``VOCABULARY`` most telling words are kept.  Beyond ``most_examples`` rows the examples are a
     sample of about that many, chosen by a hash of the id.
     """
     spark = labelled.sparkSession
     ship_package(spark)
     rows = labelled.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).dropna(subset=["text", "label"])
+    rows = materialize(rows.withColumn("key", F.xxhash64("text")).dropDuplicates(["key", "label"]).drop("key"), "labelled-texts")
     size = {r.label: r.n for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic_rows, clean_rows = size.get(1, 0), size.get(0, 0)
     if not toxic_rows or not clean_rows:
@@ -153,7 +158,7 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
     clean, toxic = total_counts(rows.select("text", "label"), "text", by_label, 2 << _TERM_BITS).reshape(2, -1)
     seen = np.flatnonzero(toxic * float(clean_rows) > clean * float(toxic_rows))
     evidence = _evidence(toxic[seen].astype(float), clean[seen].astype(float), toxic_rows, clean_rows)
-    useful = spark.sparkContext.broadcast(seen[evidence >= LEAST_EVIDENCE])
+    useful = spark.sparkContext.broadcast(seen[evidence >= max(LEAST_EVIDENCE, np.sort(evidence)[-VOCABULARY:].min(initial=np.inf))])
     del clean, toxic, seen, evidence
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
