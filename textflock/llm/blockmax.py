@@ -71,7 +71,7 @@ class BlockMaxIndex:
         bounds = self._bounds(terms, weights)
         order = np.argsort(-bounds, kind="stable")
         order = order[:np.searchsorted(-bounds[order], 0)]
-        take = 4
+        take = 128
         while True:
             blocks = np.zeros(len(bounds), bool)
             blocks[order[:take]] = True
