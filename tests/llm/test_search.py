@@ -54,15 +54,17 @@ def test_benchmark_leaks(spark):
 
 def test_index_is_exact():
     rng = np.random.default_rng(6)
-    dense = rng.random((200, 30)) * (rng.random((200, 30)) < 0.2)
+    dense = rng.random((1500, 30)) * (rng.random((1500, 30)) < 0.2)
     item, term = np.nonzero(dense)
     index = BlockMaxIndex(item, term, dense[item, term], 30)
-    for _ in range(50):
-        terms = np.flatnonzero(rng.random(30) < 0.2)
-        weights = rng.random(len(terms))
-        scores = dense[:, terms] @ weights
-        nearest, best = index.nearest(terms, weights, 7)
-        assert np.allclose(best, np.sort(scores[scores > 0])[::-1][:7])
+    weights = rng.random((50, 30)) * (rng.random((50, 30)) < 0.2)
+    query, term = np.nonzero(weights)
+    scores = weights @ dense.T
+    for k in (7, 500):
+        asked, item, best = index.nearest(query, term, weights[query, term], k)
+        for i in range(50):
+            assert np.allclose(best[asked == i], np.sort(scores[i][scores[i] > 0])[::-1][:k])
+            assert np.allclose(scores[i, item[asked == i]], best[asked == i])
     queries = rng.random((90, 30)) < 0.2
     query, item, score = index.matches(*np.nonzero(queries), 0.9)
     want = queries @ dense.T

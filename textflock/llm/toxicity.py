@@ -81,43 +81,51 @@ class ToxicityModel:
         for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
             vectors.setdefault((tuple(at[a:b].tolist()), tuple(count[a:b].tolist())), []).append(i)
         self.empty = vectors.pop(((), ()), [])
-        self.keys = list(vectors)
+        self.keys = sorted(vectors)  # similar entries then share blocks
+        vectors = {key: vectors[key] for key in self.keys}
         self.counts = np.array([[len(v), label[v].sum()] for v in vectors.values()], float).reshape(-1, 2)
         self.example = np.array([examples[v[0]][0] for v in vectors.values()], np.int64)
         parts = [self.vector(np.array(t, np.int64), np.array(c)) for t, c in self.keys]
         self.index = BlockMaxIndex(np.repeat(np.arange(len(parts)), [len(p) for p in parts]), np.concatenate([np.empty(0, np.int64), *(np.array(t, np.int64) for t, _ in self.keys)]),
-                                   np.concatenate([np.empty(0), *parts]), len(self.terms))
+                                   np.concatenate([np.empty(0), *parts]), len(self.terms), size=64)
         self.base = toxic_rows / max(toxic_rows + clean_rows, 1)
         self.nothing = (label[self.empty].sum() + self.base) / (len(self.empty) + 1)  # the rate among texts without any such word
-        votes, truth, weight = [], [], []
-        step = max(1, len(self.keys) // _CALIBRATE)
-        for i in range(0, len(self.keys), step):
-            (t, c), (n, toxic_n) = self.keys[i], self.counts[i]
-            for y, many in ((1, toxic_n), (0, n - toxic_n)):
+        asked, without, truth, weight = [], [], [], []
+        for i in range(0, len(self.keys), max(1, len(self.keys) // _CALIBRATE)):
+            for y, many in ((1, self.counts[i, 1]), (0, self.counts[i, 0] - self.counts[i, 1])):
                 if many:
-                    votes.append(self.vote(np.array(t, np.int64), np.array(c), without=(i, y))[0])
+                    asked.append(tuple(map(np.array, self.keys[i])))
+                    without.append((i, y))
                     truth.append(y)
                     weight.append(many)
+        votes = [x[0] for x in self.votes(asked, without)]
         self.steps, self.values = _isotonic(np.array(votes), np.array(truth, float), np.array(weight))
 
     def vector(self, terms: np.ndarray, count: np.ndarray) -> np.ndarray:
         value = (1 + np.log(count)) * self.idf[terms]
         return value / np.sqrt((value * value).sum())
 
-    def vote(self, terms: np.ndarray, count: np.ndarray, without: tuple[int, int] | None = None) -> tuple[float, np.ndarray]:
-        """The weighted share of toxic labels among the nearest examples, and these."""
-        found, cosine = self.index.nearest(terms, self.vector(terms, count), self.k)
-        counts = self.counts[found].copy()
+    def votes(self, texts: list[tuple[np.ndarray, np.ndarray]], without: list[tuple[int, int]] | None = None) -> list[tuple[float, np.ndarray]]:
+        """For each text the weighted share of toxic labels among its nearest entries, and these.
+
+        ``without`` names for each text an entry and the label of one example to leave out of it.
+        """
+        query = np.repeat(np.arange(len(texts)), [len(terms) for terms, _ in texts])
+        found, entry, cosine = self.index.nearest(query, np.concatenate([np.empty(0, np.int64), *(t for t, _ in texts)]),
+                                                  np.concatenate([np.empty(0), *(self.vector(*x) for x in texts)]), self.k)
+        counts = self.counts[entry]
         if without:
-            counts[found == without[0]] -= (1, without[1])
+            left_out = np.array(without, float)[found]
+            counts[entry == left_out[:, 0]] -= np.column_stack((np.ones(len(found)), left_out[:, 1]))[entry == left_out[:, 0]]
         weight = 1 / (1.02 - np.minimum(cosine, 1))
-        return float((weight * counts[:, 1]).sum() + self.base) / float((weight * counts[:, 0]).sum() + 1), found
+        total, toxic = (np.bincount(found, weight * counts[:, i], len(texts)) for i in (0, 1))
+        cuts = np.searchsorted(found, np.arange(len(texts) + 1))
+        return [(share, entry[a:b]) for share, a, b in zip(((toxic + self.base) / (total + 1)).tolist(), cuts[:-1], cuts[1:])]
 
-    def score(self, terms: np.ndarray, count: np.ndarray) -> tuple[float, list[int]]:
-        if not len(terms):
-            return float(self.nothing), []
-        vote, found = self.vote(terms, count)
-        return float(np.interp(vote, self.steps, self.values)), self.example[found].tolist()
+    def scores(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, list[int]]]:
+        """Probability and nearest examples of texts, each given by its terms and their counts."""
+        return [(float(np.interp(vote, self.steps, self.values)), self.example[found].tolist()) if len(terms) else (float(self.nothing), [])
+                for (terms, _), (vote, found) in zip(texts, self.votes(texts))]
 
 
 def _isotonic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -196,16 +204,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
                 at = np.searchsorted(model.terms, words).clip(max=max(0, len(model.terms) - 1))
                 hit = np.flatnonzero(model.terms[at] == words) if len(model.terms) else np.empty(0, np.int64)
                 cuts = np.searchsorted(hit, first)
-                found = []
-                for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-                    terms = np.sort(at[hit[a:b]])
-                    key = terms.tobytes()
-                    if key not in known:
-                        cut = bounds(terms)
-                        if len(known) > 100_000:
-                            known.clear()
-                        known[key] = model.score(terms[cut[:-1]], np.diff(cut).astype(float))
-                    found.append(known[key])
+                texts = [np.sort(at[hit[a:b]]) for a, b in zip(cuts[:-1], cuts[1:])]
+                keys = [terms.tobytes() for terms in texts]
+                if len(known) > 100_000:
+                    known.clear()
+                new = {key: terms for key, terms in zip(keys, texts) if key not in known}
+                runs = [(terms, bounds(terms)) for terms in new.values()]
+                known.update(zip(new, model.scores([(terms[cut[:-1]], np.diff(cut).astype(float)) for terms, cut in runs])))
+                found = [known[key] for key in keys]
                 yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array([x[0] for x in found], pa.float64()), pa.array([x[1] for x in found], pa.list_(pa.int64()))],
                                                  ["doc", "score", "nearest"])
 
