@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from textflock.llm.counttree import close_pairs
+from textflock.llm.counttree import close_pairs, fine_counts, most_common
 from textflock.llm.jaccard import similar_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -76,3 +76,15 @@ def test_tree_finds_every_pair_within_the_bound(n):
     a, b = close_pairs(counts, sizes, 75)
     want = {(i, j) for i in range(n) for j in range(i + 1, n) if 175 * np.minimum(counts[i], counts[j]).sum() >= 75 * (sizes[i] + sizes[j])}
     assert set(zip(a.tolist(), b.tolist())) == want and len(a) == len(want)
+
+
+def test_fine_counts_bound_what_sets_share():
+    rng = np.random.default_rng(8)
+    pool = rng.integers(0, 2**63, 30_000).astype(np.uint64)
+    for n, m in ((0, 5), (40, 700), (9000, 9000), (20_000, 16_000)):
+        a, b = (np.unique(rng.choice(pool, k, replace=False)) for k in (n, m))
+        most = most_common(fine_counts(a), fine_counts(b))
+        assert len(np.intersect1d(a, b)) <= most <= min(n, m)
+        assert most_common(fine_counts(a), fine_counts(a)) == n
+    unlike = [fine_counts(x) for x in np.split(pool[:20_000], 2)]
+    assert most_common(*unlike) < 0.85 * 10_000

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from textflock.llm.packed import pack, unpack
+
 GROUPS = 64
 _FAN = 8
 
@@ -18,6 +20,19 @@ def count_vector(hashes: np.ndarray) -> np.ndarray:
     return np.bincount((hashes & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
 
 
+def fine_counts(hashes: np.ndarray) -> bytes:
+    """Counts of about eight members a group, which bound long sets closely too."""
+    groups = max(GROUPS, 1 << (len(hashes) // 8).bit_length())
+    return pack(np.bincount((hashes & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.uint32))
+
+
+def most_common(a: bytes, b: bytes) -> int:
+    """The most members that two sets with these fine counts can share."""
+    x, y = unpack(a, np.uint32), unpack(b, np.uint32)
+    groups = min(len(x), len(y))
+    return int(np.minimum(x.reshape(-1, groups).sum(0), y.reshape(-1, groups).sum(0)).sum())
+
+
 def close_pairs(counts: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs, first below second, whose bound allows ``percent`` of the union to be shared."""
     order = np.lexsort((counts[:, 0], sizes))

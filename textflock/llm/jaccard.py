@@ -10,13 +10,13 @@ they share at least 75 % of the union of their sets.  The search loses no link:
    them.  This joins most near copies at the cost of one comparison each.
 3. Any two linked sets share an n-gram among the first quarter of both, in one order of
    all n-grams.  Where such an n-gram still joins different groups, its members' count
-   vectors go to an R-tree (``counttree``), and pairs whose bound allows a link are
-   verified on the n-grams themselves.
+   vectors go to an R-tree (``counttree``).  Pairs whose bound allows a link are bounded
+   again by counts of finer groups, then verified on the n-grams themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from textflock.llm import words as W
 from textflock.llm.cells import meet
 from textflock.llm.components import connected_components
-from textflock.llm.counttree import GROUPS, close_pairs, count_vector
+from textflock.llm.counttree import GROUPS, close_pairs, count_vector, fine_counts, most_common
 from textflock.llm.embeddings import _groups
 from textflock.llm.packed import pack, unpack
 from textflock.llm.repeats import repeat_sketch
@@ -104,12 +104,12 @@ def _links_between(classes: DataFrame, percent: int, sketch_bits: int) -> DataFr
                 some = some[sketch.value.may_repeat(some)]
                 if 100 * len(some) >= percent * n:
                     first = n + 1 - -(-percent * n // 100) - (n - len(some))  # n-grams that are nowhere else come first in the order
-                    out.append((doc, n, pack(some), some[:first].view(np.int64), count_vector(some).astype(np.int32)))
+                    out.append((doc, n, pack(some), some[:first].view(np.int64), count_vector(some).astype(np.int32), fine_counts(some)))
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out), (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())))],
-                                                 ["doc", "n", "shared", "keys", "counts"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out), (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()))],
+                                                 ["doc", "n", "shared", "keys", "counts", "fine"])
 
-    some = materialize(classes.mapInArrow(candidates, "doc long, n long, shared binary, keys array<long>, counts array<int>"), "similar-candidates")
+    some = materialize(classes.mapInArrow(candidates, "doc long, n long, shared binary, keys array<long>, counts array<int>, fine binary"), "similar-candidates")
     sketch.unpersist()
     lowest = some.select("doc", F.explode(F.slice("keys", 1, _LOWEST)).alias("key"))
     pivots = lowest.groupBy("key").agg(F.min("doc").alias("a"), F.count("*").alias("n")).where("n > 1").select("key", "a")
@@ -136,19 +136,24 @@ def _links_between(classes: DataFrame, percent: int, sketch_bits: int) -> DataFr
         return pa.table({"a": pairs[0], "b": pairs[1]})
 
     rest = members.groupBy("bucket").applyInArrow(search, "a long, b long").distinct()
-    return near.unionAll(materialize(_verified(rest, some, percent), "far-links"))
+    rest = materialize(_verified(rest, some, percent, "fine", most_common), "far-candidates")
+    sets = some.join(rest.select(F.col("a").alias("doc")).unionAll(rest.select("b")), "doc", "left_semi")  # whole sets of these alone
+    return near.unionAll(materialize(_verified(rest, sets, percent), "far-links"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets share ``percent`` of their union."""
+def _common_hashes(a: bytes, b: bytes) -> int:
+    return len(np.intersect1d(unpack(a, np.uint64), unpack(b, np.uint64), assume_unique=True))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int, column: str = "shared", common: Callable[[bytes, bytes], int] = _common_hashes) -> DataFrame:
+    """The pairs whose sets share ``percent`` of their union, if ``common`` says how much they share."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-            both = np.array([len(np.intersect1d(unpack(x.as_py(), np.uint64), unpack(y.as_py(), np.uint64), assume_unique=True))
-                             for x, y in zip(batch.column("shared_a"), batch.column("shared_b"))], np.int64)
+            both = np.array([common(x.as_py(), y.as_py()) for x, y in zip(batch.column("x_a"), batch.column("x_b"))], np.int64)
             yield batch.select(["a", "b"]).filter(pa.array(100 * both >= percent * (sizes - both)))
 
-    side = lambda x: sets.select(F.col("doc").alias(x), F.col("n").alias(f"n_{x}"), F.col("shared").alias(f"shared_{x}"))
+    side = lambda x: sets.select(F.col("doc").alias(x), F.col("n").alias(f"n_{x}"), F.col(column).alias(f"x_{x}"))
     return pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(check, "a long, b long")
 
 
