@@ -1,7 +1,7 @@
 """Near-duplicate search: exact against brute force, approximate precision and recall."""
 
-
 import numpy as np
+import pytest
 
 from textflock.operators.similarity import approx_similar_pairs, similar_pairs
 from textflock.plans import clustering as CL
@@ -52,16 +52,17 @@ def test_exact_pairs_match_brute_force_on_feeds(spark, root):
 def test_exact_pairs_with_small_cells_and_blocks(spark):
     points = _planted()
     df = spark.createDataFrame(points, "k long, d string, v array<double>")
-    got = similar_pairs(df, "k", "d", "v", 0.98, cell_target=40, block=16).collect()
+    got = similar_pairs(df, "k", "d", "v", 0.98, cell_target=40, max_cell=80, block=16).collect()
     keys = [(r.key, r.doc_a, r.doc_b) for r in got]
     assert len(keys) == len(set(keys))
     assert set(keys) == _brute(points, 0.98)
 
 
-def test_approx_pairs_are_true_and_recall_is_high(spark):
+@pytest.mark.parametrize("bucket", [16, 0.1])  # the second as in a feed 160 times as large
+def test_approx_pairs_are_true_and_recall_is_high(spark, bucket):
     points = _planted()
     df = spark.createDataFrame(points, "k long, d string, v array<double>")
-    got = approx_similar_pairs(df, "k", "d", "v", 32, 0.98).collect()
+    got = approx_similar_pairs(df, "k", "d", "v", 32, 0.98, bucket=bucket).collect()
     exact = _brute(points, 0.98)
     keys = {(r.key, r.doc_a, r.doc_b) for r in got}
     assert len(keys) == len(got)
@@ -71,22 +72,17 @@ def test_approx_pairs_are_true_and_recall_is_high(spark):
     assert all(abs(r.cosine - float(vec[r.doc_a] @ vec[r.doc_b])) < 1e-9 for r in got)
 
 
-def test_join_cells_agree_with_broadcast_cells(spark):
-    points = _planted(n_keys=2, n=200)
-    df = spark.createDataFrame(points, "k long, d string, v array<double>")
-    a = similar_pairs(df, "k", "d", "v", 0.98, cell_target=30, block=32)
-    b = similar_pairs(df, "k", "d", "v", 0.98, cell_target=30, block=32, max_broadcast_bytes=0)
-    key = lambda x: sorted((r.key, r.doc_a, r.doc_b) for r in x.collect())
-    assert key(a) == key(b) and len(key(a)) > 0
-
-
-def test_refined_cells_stay_exact(spark):
-    # tiny cells and a low split bound force several levels of refinement
-    points = _planted(n_keys=2, n=300)
+def test_split_cells_stay_exact(spark):
+    # made-up clusters, many equal vectors among them; small limits force several levels
+    rnd = np.random.RandomState(5)
+    centers = rnd.standard_normal((12, 8))
+    x = centers[rnd.randint(0, 12, 700)] + rnd.standard_normal((700, 8)) * 0.15
+    x[:90] = x[0]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    points = [(i % 2 if i >= 90 else 0, f"d{i}", v.tolist()) for i, v in enumerate(x)]
     df = spark.createDataFrame(points, "k long, d string, v array<double>")
-    for t in (0.98, 0.3):
-        got = similar_pairs(df, "k", "d", "v", t, cell_target=20, max_cell=40, block=16,
-                            max_levels=3).collect()
+    for t, sample_bytes in ((0.98, 1 << 20), (0.98, 6000), (0.9, 1 << 20), (0.3, 1 << 20)):
+        got = similar_pairs(df, "k", "d", "v", t, cell_target=10, max_cell=25, block=16, sample_bytes=sample_bytes).collect()
         keys = [(r.key, r.doc_a, r.doc_b) for r in got]
         assert len(keys) == len(set(keys))
         assert set(keys) == _brute(points, t)
