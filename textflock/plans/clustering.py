@@ -13,6 +13,7 @@ from textflock.session import materialize
 from textflock.sources.tables import read_table
 
 SWEEP_THRESHOLDS = (0.5, 0.6, 0.7, 0.85)
+ROWS_PER_SHARD = 20_000
 
 
 def fit_feeds(usable: DataFrame, threshold="threshold", keys: Sequence[str] = ("feed_id",),
@@ -164,9 +165,13 @@ def global_fit(usable: DataFrame, threshold: float = V.DEFAULT_THRESHOLD, shards
 
 
 def birch_fit(spark: SparkSession, root: str, threshold: float = V.DEFAULT_THRESHOLD,
-              shards: int = 64, fan_in: int = 8) -> DataFrame:
-    """One threshold clustering over every feed's usable vectors."""
+              shards: int | None = None, fan_in: int = 8) -> DataFrame:
+    """One threshold clustering over every feed's usable vectors.
+
+    By default shards hold up to ``ROWS_PER_SHARD`` rows, and there are at least 64.
+    """
     usable = usable_vectors(spark, root).select("seq", "unit")
+    shards = shards or max(64, -(-usable.count() // ROWS_PER_SHARD))
     return global_fit(usable, threshold, shards, fan_in).select(
         "subcluster", "n", "ls", "ss", "radius")
 
