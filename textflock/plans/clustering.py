@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from textflock.functions import vectors as V
 from textflock.operators import assign as A, birch as B
 from textflock.plans.vectors import feed_thresholds, usable_vectors, with_threshold
-from textflock.session import materialize
+from textflock.session import materialize, scratch_dir
 from textflock.sources.tables import read_table
 
 SWEEP_THRESHOLDS = (0.5, 0.6, 0.7, 0.85)
@@ -140,6 +140,32 @@ def merge_cluster_features(spark: SparkSession, root: str) -> DataFrame:
                          F.col("members").alias("summaries"))
 
 
+def extend_models(saved: DataFrame, usable: DataFrame) -> DataFrame:
+    """Continue each feed's model with new unit vectors, in ``seq`` order.
+
+    ``saved`` (``feed_id, subcluster, summary_id, n, ls, ss, threshold``) is taken over
+    unchanged; new subclusters get the next numbers and no ``summary_id``.  ``added`` counts
+    the vectors that joined a subcluster now.  The result, with a threshold, can be continued.
+    """
+    old = saved.select("feed_id", F.lit(0).alias("_g"), F.col("subcluster").alias("_o"), "n", "ls", "ss", "threshold")
+    new = usable.select("feed_id", F.lit(1).alias("_g"), F.col("seq").alias("_o"), F.lit(1).cast("long").alias("n"),
+                        F.col("unit").alias("ls"), V.sum_squares("unit").alias("ss"), "threshold")
+    items = old.unionByName(new).withColumn("_saved", F.col("_g") == 0)
+    model = B.fold_summaries(items, ["feed_id"], ["_g", "_o"], n="n", ls="ls", ss="ss", threshold="threshold", saved="_saved")
+    before = saved.select("feed_id", "subcluster", "summary_id", F.col("n").alias("_before"))
+    return model.join(before, ["feed_id", "subcluster"], "left").select(
+        "feed_id", "subcluster", "summary_id", (F.col("n") - F.coalesce("_before", F.lit(0))).alias("added"), "n", "ls", "ss")
+
+
+def extend_feed_models(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each feed's stored summaries, continued with its usable vectors and saved under ``out``."""
+    out = out or scratch_dir(spark, "feed-models")
+    order = Window.partitionBy("feed_id").orderBy("shard_id", "subcluster", "summary_id")
+    saved = read_table(spark, root, "cluster_features").withColumn("subcluster", (F.row_number().over(order) - 1).cast("long"))
+    extend_models(with_threshold(saved, feed_thresholds(spark, root)), usable_vectors(spark, root)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def global_fit(usable: DataFrame, threshold: float = V.DEFAULT_THRESHOLD, shards: int = 64,
                fan_in: int = 8, previous: DataFrame | None = None) -> DataFrame:
     """One model over all rows: fold shards in parallel, then merge summaries.
@@ -211,14 +237,18 @@ u AS (SELECT q.seq, q.doc_uuid, q.feed_id,
       FROM q LEFT JOIN feeds f USING (feed_id) WHERE q.status = 'ok' AND q.feed_id IS NOT NULL)"""
 
 
-def _fold_sql(keys: str, items: str) -> str:
-    """Recursive fold over ``items(<keys>, i, x, x2, t)``; yields ``final(<keys>, model)``."""
+def _fold_sql(keys: str, items: str, start: str | None = None) -> str:
+    """Recursive fold over ``items(<keys>, i, x, x2, t)``; yields ``final(<keys>, model)``.
+
+    ``start(<keys>, i, model)`` are the models to begin with, by default the first items alone.
+    """
+    start = start or f"SELECT {keys}, i, [{{'n': 1::BIGINT, 'ls': x, 'ss': x2}}] FROM r WHERE i = 1"
     on = " AND ".join(f"r.{k.strip()} = f.{k.strip()}" for k in keys.split(","))
     fk = ", ".join(f"f.{k.strip()}" for k in keys.split(","))
     return f"""
 r AS ({items}),
 fit({keys}, i, model) AS (
-  SELECT {keys}, i, [{{'n': 1::BIGINT, 'ls': x, 'ss': x2}}] FROM r WHERE i = 1
+  {start}
   UNION ALL
   SELECT {keys}, i,
          CASE WHEN nss / nn - list_sum(list_transform(nls, lambda y: (y / nn) * (y / nn))) <= t * t
@@ -248,6 +278,16 @@ _FEED_ITEMS = """SELECT feed_id, row_number() OVER (PARTITION BY feed_id ORDER B
 BIRCH_FIT_KEYED_SQL = ("WITH RECURSIVE" + _USABLE_ROWS_SQL + "," + _fold_sql("feed_id", _FEED_ITEMS)
                        + "\nSELECT feed_id, subcluster, n, ls, ss, radius FROM subclusters\n")
 
+EXTEND_FEED_MODELS_SQL = ("WITH RECURSIVE" + _USABLE_ROWS_SQL + """,
+saved AS (SELECT feed_id, row_number() OVER (PARTITION BY feed_id ORDER BY shard_id, subcluster, summary_id) - 1 AS k,
+                 summary_id, n, ls, ss FROM cluster_features),""" + _fold_sql("feed_id", _FEED_ITEMS, """
+SELECT a.feed_id, 0::BIGINT, coalesce(s.model, []) FROM
+  (SELECT feed_id FROM saved UNION SELECT feed_id FROM u) a
+  LEFT JOIN (SELECT feed_id, list({'n': n, 'ls': ls, 'ss': ss} ORDER BY k) AS model FROM saved GROUP BY feed_id) s USING (feed_id)""") + """
+SELECT c.feed_id, c.subcluster, saved.summary_id, c.n - coalesce(saved.n, 0) AS added, c.n, c.ls, c.ss
+FROM subclusters c LEFT JOIN saved ON saved.feed_id = c.feed_id AND saved.k = c.subcluster
+""")
+
 FEED_CLUSTER_SUMMARY_SQL = ("WITH RECURSIVE" + _USABLE_ROWS_SQL + ","
                             + _fold_sql("feed_id", _FEED_ITEMS) + """
 SELECT feed_id, sum(n)::BIGINT AS rows_fitted, count(*) AS subclusters,
