@@ -3,7 +3,8 @@
 ``STAGES`` names the steps in order.  Each is a function of ``(spark, docs, root)``
 and works on all documents that the step before kept; ``run`` writes every step's
 result as Parquet and reads it for the next.  All steps but the last return the
-columns of ``documents``.
+columns of ``documents``, whatever else the table holds.  An empty table passes
+through all of them.
 """
 
 from __future__ import annotations
@@ -17,10 +18,17 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters and those whose language the model can't tell."""
-    found = language.predict_languages(docs, language.fit_languages(docs))
+    """Drop documents without letters and those whose language the model can't tell.
+
+    Where no document names its language there is nothing to learn from, and all stay.
+    """
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs
+    renamed = docs.toDF(*(f"_{c}" for c in docs.columns))  # the prediction adds columns of its own
+    found = language.predict_languages(renamed, model, "_text")
     known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).select(*docs.columns)
+    return found.where(known).select(*renamed.columns).toDF(*docs.columns)
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -29,7 +37,10 @@ def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts without words are in no group, and rows without an id stay.
+    """
     others = jaccard.similar_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
