@@ -17,6 +17,16 @@ from textflock.session import materialize
 LEAST_LANGUAGE_SCORE = 0.5
 
 
+def without(docs: DataFrame, found: DataFrame, name: str) -> DataFrame:
+    """The documents whose id is not in ``found``.
+
+    The ids are written first.  Spark then knows their size, and shuffles the texts only
+    where the ids are too many to broadcast.
+    """
+    ids = materialize(found.select("doc_id").distinct(), name)
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without letters and those whose language the model can't tell.
 
@@ -41,14 +51,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
     Texts without words are in no group, and rows without an id stay.
     """
-    others = jaccard.similar_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, jaccard.similar_documents(docs).where("doc_id != component_id"), "near-duplicates")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain items of the benchmark."""
-    leaks = decontamination.contaminated(docs, decontamination.benchmark_items(spark, root)).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, decontamination.contaminated(docs, decontamination.benchmark_items(spark, root)), "leaks")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
