@@ -34,7 +34,10 @@ def message_counts(keys: DataFrame) -> DataFrame:
 
 
 def message_rate_stream(stream: DataFrame, out: str) -> None:
-    """Append each micro-batch's message keys and emit the windows it updated."""
+    """Append each micro-batch's message keys and emit the windows it updated.
+
+    Only the micro-batch's span of time is read back: files of other times are skipped.
+    """
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -42,8 +45,10 @@ def message_rate_stream(stream: DataFrame, out: str) -> None:
                             F.window("publish_time", "1 hour")["start"].alias("window_start"),
                             M.attribute("uuid").alias("uuid"))
         write_batch_partition(keys, f"{out}/keys", batch_id)
+        span = keys.agg(*(F.unix_micros(f("window_start")) for f in (F.min, F.max))).first()
+        first, last = (F.timestamp_micros(F.lit(x).cast("long")) for x in span)
         upto = spark.read.schema(MESSAGE_KEYS).parquet(f"{out}/keys").where(
-            F.col("batch_id") <= batch_id)
+            (F.col("batch_id") <= batch_id) & F.col("window_start").between(first, last))
         touched = keys.select("feed", "window_start").distinct()
         updated = message_counts(upto.join(touched, [upto.feed.eqNullSafe(touched.feed),
                                                      upto.window_start == touched.window_start],
