@@ -16,9 +16,10 @@ def test_boilerplate_lines(spark):
     rows = [(i, "\n".join(rng.choice(["menu", " menu ", "rare", "", f"own {i}"]) for _ in range(4)), rng.choice(["a", "a", "b", None])) for i in range(200)]
     rows += [(900, None, "a"), (901, "", "a"), (902, "menu", "tiny"), (903, "menu\n" * 20_000, "a"), (0, *rows[0][1:])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, site string").repartition(3)
-    pages, holds = {}, {}
+    pages, holds, seen = {}, {}, set()
     for _, text, site in rows:
-        if site is not None and text is not None:
+        if site is not None and text is not None and (site, *text.split()) not in seen:
+            seen.add((site, *text.split()))  # copies are one page
             pages[site] = pages.get(site, 0) + 1
             for line in {x.strip(" ") for x in text.split("\n")} - {""}:
                 holds[site, line] = holds.get((site, line), 0) + 1
@@ -31,6 +32,20 @@ def test_boilerplate_lines(spark):
     assert drop_boilerplate(docs.limit(0), "site").count() == 0
 
 
+def test_copied_pages_keep_their_lines(spark):
+    rng = random.Random(6)
+    page = lambda: [" ".join(f"w{rng.randint(0, 5000)}" for _ in range(12)) for _ in range(10)]
+    copied, rows = page(), []
+    for i in range(150):
+        lines = copied[:] if i % 3 == 0 else page()
+        if i % 6 == 0:
+            lines[rng.randrange(10)] = f"changed on page {i}"
+        rows.append((i, "\n".join(lines + ["footer"] * (i % 3 == 1)), "a"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, site string").repartition(3)
+    got = {r.doc_id: r.text for r in drop_boilerplate(docs, "site").collect()}
+    assert got == {i: text.removesuffix("\nfooter") for i, text, _ in rows}
+
+
 def test_benchmark_leaks(spark):
     rng = random.Random(5)
     word = lambda: f"w{rng.randint(0, 800)}"

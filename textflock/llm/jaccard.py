@@ -38,7 +38,7 @@ _LOWEST = 3
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
-                      percent: int = PERCENT, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+                      percent: int = PERCENT, sketch_bits: int = SKETCH_BITS, centres_only: bool = False) -> DataFrame:
     """Each document's set size and group.
 
     Returns ``doc_id, n_shingles, component_id``, one row for each input row: how many
@@ -47,6 +47,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     carriage return.  A text with fewer words is one run; a null or blank text has an
     empty set and links with nothing.  Repeated rows link like any equal texts.  Rows
     without an id are left out, as they can't be named in a group.
+
+    ``centres_only`` leaves out the third step.  Each text is then compared only with those
+    that have the fewest n-grams of their own among the texts with one of its lowest
+    n-grams: the original among its changed copies.  The cost stays in proportion to the
+    input, and links between texts that both differ from an original may be missing.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -80,14 +85,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     same = ["n", "f1", "f2"]
     classes = every.where("shared is not null").groupBy(*same).agg(F.min("doc").alias("first"), F.min("shared").alias("shared"))
     classes = materialize(classes, "shingle-classes")
-    links = _links_between(classes.select(F.col("first").alias("doc"), "n", "shared"), percent, min(sketch_bits, 25))
+    links = _links_between(classes.select(F.col("first").alias("doc"), "n", "shared"), percent, min(sketch_bits, 25), centres_only)
     groups = materialize(classes.select(*same, "first").join(connected_components(links).withColumnRenamed("id", "first"), "first", "left")
                          .select(*same, F.coalesce("component_id", "first").alias("component_id")), "groups")
     found = every.select("doc", *same).join(groups, same, "left")
     return found.select(F.col("doc").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id"))
 
 
-def _links_between(classes: DataFrame, percent: int, sketch_bits: int) -> DataFrame:
+def _links_between(classes: DataFrame, percent: int, sketch_bits: int, centres_only: bool) -> DataFrame:
     """Links ``a, b`` that connect all classes of different sets which similarity connects."""
     spark = classes.sparkSession
 
@@ -111,6 +116,11 @@ def _links_between(classes: DataFrame, percent: int, sketch_bits: int) -> DataFr
 
     some = materialize(classes.mapInArrow(candidates, "doc long, n long, shared binary, keys array<long>, counts array<int>, fine binary"), "similar-candidates")
     sketch.unpersist()
+    if centres_only:
+        own = F.expr(f"n + 1 - ceil({percent} * n / 100) - size(keys)")  # n-grams that are nowhere else
+        lowest = some.select("doc", own.alias("own"), F.explode(F.slice("keys", 1, _LOWEST)).alias("key"))
+        centres = lowest.groupBy("key").agg(F.min(F.struct("own", "doc")).alias("centre"), F.count("*").alias("n")).where("n > 1").select("key", F.col("centre.doc").alias("a"))
+        return materialize(_verified(lowest.join(centres, "key").where("a != doc").select("a", F.col("doc").alias("b")).distinct(), some, percent), "near-links")
     lowest = some.select("doc", F.explode(F.slice("keys", 1, _LOWEST)).alias("key"))
     pivots = lowest.groupBy("key").agg(F.min("doc").alias("a"), F.count("*").alias("n")).where("n > 1").select("key", "a")
     near = materialize(_verified(lowest.join(pivots, "key").where("a < doc").select("a", F.col("doc").alias("b")).distinct(), some, percent), "near-links")

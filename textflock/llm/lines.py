@@ -1,13 +1,15 @@
 """Drop the lines that a site repeats on many of its pages.
 
 For each site, the number of pages that hold a line is divided by the site's number
-of pages.  Lines above a ratio are boilerplate: menus, notices, footers.
+of pages.  Lines above a ratio are boilerplate: menus, notices, footers.  Copies of a
+page count as one page, or all lines of a much copied document would be boilerplate.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from textflock.llm.jaccard import similar_documents
 from textflock.session import materialize
 
 RATIO = 0.1
@@ -24,13 +26,20 @@ def drop_boilerplate(docs: DataFrame, site_col: str, text_col: str = "text", rat
     A line is boilerplate if more than ``ratio`` of its site's pages hold it, and at
     least ``least_pages`` of them, so that small sites keep their text.  Lines are
     compared without surrounding spaces; blank ones stay.  A page counts a line once,
-    and repeated rows count each.  Rows without a site or a text stay as they are.  A
-    text whose lines all go becomes empty; its row stays.
+    and near copies (see ``similar_documents``) count as one page.  Rows without a site
+    or a text stay as they are.  A text whose lines all go becomes empty; its row stays.
     """
-    pages = docs.select(F.col(site_col).alias("site"), F.col(text_col).alias("text")).dropna()
-    counts = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    lines = pages.select("site", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _line_key))).alias("line"))
-    frequent = (lines.where(F.col("line") != _line_key(F.lit(""))).groupBy("site", "line").agg(F.count("*").alias("n"))
+    pages = docs.select(F.col(site_col).alias("site"), F.xxhash64(text_col).alias("page"), F.col(text_col).alias("text")).dropna()
+    copies = materialize(similar_documents(pages, "page", centres_only=True).where("page != component_id").select("page", "component_id").distinct(), "page-copies")
+
+    def once(rows: DataFrame) -> DataFrame:
+        """The distinct rows, with one page for all its copies."""
+        rows = rows.distinct().join(copies, "page", "left")  # equal texts are one row before the join
+        return rows.withColumn("page", F.coalesce("component_id", "page")).drop("component_id").distinct()
+
+    counts = once(pages.select("site", "page")).groupBy("site").agg(F.count("*").alias("pages"))
+    lines = pages.select("site", "page", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _line_key))).alias("line"))
+    frequent = (once(lines.where(F.col("line") != _line_key(F.lit("")))).groupBy("site", "line").agg(F.count("*").alias("n"))
                 .where(F.col("n") >= least_pages).join(counts, "site").where(F.col("n") > ratio * F.col("pages")))
     # written, so that Spark knows its size and broadcasts it where it is small
     frequent = materialize(frequent.groupBy("site").agg(F.collect_set("line").alias("lines")), "boilerplate")
