@@ -46,6 +46,14 @@ def test_copied_pages_keep_their_lines(spark):
     assert got == {i: text.removesuffix("\nfooter") for i, text, _ in rows}
 
 
+def test_footers_on_few_pages(spark):
+    own = [" ".join(f"p{i}w{k}" for k in range(20)) for i in range(300)]
+    footers = {**dict.fromkeys(range(0, 300, 10), "\nall rights reserved"), **dict.fromkeys(range(1, 270, 30), "\nprinted on paper"), 2: "\nonly twice", 3: "\nonly twice"}
+    docs = spark.createDataFrame([(i, text + footers.get(i, ""), "a") for i, text in enumerate(own)], "doc_id long, text string, site string").repartition(3)
+    got = {r.doc_id: r.text for r in drop_boilerplate(docs, "site").collect()}
+    assert got == {i: text + "\nonly twice" * (i in (2, 3)) for i, text in enumerate(own)}
+
+
 def test_benchmark_leaks(spark):
     rng = random.Random(5)
     word = lambda: f"w{rng.randint(0, 800)}"

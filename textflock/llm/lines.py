@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from textflock.llm.jaccard import similar_documents
 from textflock.session import materialize
 
-RATIO = 0.1
+RATIO = 0.01  # a footer is often on a small part of a site only
 LEAST_PAGES = 5
 
 
