@@ -6,7 +6,7 @@ import numpy as np
 
 from textflock.llm.blockmax import BlockMaxIndex
 from textflock.llm.components import connected_components
-from textflock.llm.decontamination import contaminated
+from textflock.llm.decontamination import benchmark_items, contaminated
 from textflock.llm.embeddings import near_vectors
 from textflock.llm.lines import drop_boilerplate
 
@@ -75,6 +75,17 @@ def test_benchmark_leaks(spark):
     assert contaminated(docs.limit(0), tests).count() == 0 and contaminated(docs, tests.limit(0)).count() == 0
 
 
+def test_items_without_answers_are_found_when_cut(spark, tmp_path):
+    rng = random.Random(7)
+    words = lambda n: " ".join(f"w{rng.randint(0, 3000)}" for _ in range(n))
+    parts = [(words(30), words(10)) for _ in range(20)]
+    spark.createDataFrame([(i, f"{a}. {b}.") for i, (a, b) in enumerate(parts)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(10 * i + k, f"{words(40)} {part} {words(40)}") for i, (a, b) in enumerate(parts) for k, part in enumerate((a, f"{a[a.index(' ', 40):]}. {b}", words(30)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in contaminated(docs, benchmark_items(spark, str(tmp_path))).collect()}
+    assert got == {(10 * i + k, i) for i in range(20) for k in (0, 1)}
+
+
 def test_index_is_exact():
     rng = np.random.default_rng(6)
     dense = rng.random((1500, 30)) * (rng.random((1500, 30)) < 0.2)

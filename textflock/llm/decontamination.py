@@ -133,11 +133,8 @@ def _matches(docs: DataFrame, index: BenchmarkIndex, least_score: float, least_o
 
 
 def benchmark_items(spark: SparkSession, root: str) -> DataFrame:
-    """The benchmark's items; the last sentence of an item is its answer."""
-    items = spark.read.parquet(f"{root}/benchmark.parquet")
-    last = F.regexp_extract("text", r"(?s)[.?!]\s+([^.?!]+[.?!]*\s*)$", 1)
-    items = items.withColumn("answer", last)
-    return items.select("item_id", F.expr("left(text, length(text) - length(answer))").alias("question"), "answer")
+    """The benchmark's items.  They have no answers of their own, so each is a question as a whole."""
+    return spark.read.parquet(f"{root}/benchmark.parquet").select("item_id", F.col("text").alias("question"), F.lit("").alias("answer"))
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
