@@ -74,6 +74,18 @@ def test_toxicity_on_held_out_texts(spark, insults):
     assert by_id[900].score < 0.1 and by_id[901].nearest == [] and by_id[902].score >= 0.7 and by_id[None].score >= 0.7
 
 
+def test_toxicity_knows_many_words(spark):
+    rng = random.Random(8)
+    harmless = lambda: " ".join(f"w{rng.randint(0, 300)}" for _ in range(40))
+    rows = [(i, harmless(), 0) for i in range(1200)]
+    for i in range(300):  # 300 invented insults are in 25 texts each, 100 more in 15 each
+        words = [f"zonk{(25 * i + k) % 300}" for k in range(25)] + [f"fnord{(5 * i + k) % 100}" for k in range(5)]
+        rows.append((2000 + i, harmless() + " " + " ".join(words), 1))
+    asked = spark.createDataFrame([(i, f"{harmless()} fnord{i}") for i in range(100)] + [(100 + i, harmless()) for i in range(100)], "doc_id long, text string")
+    got = score_toxicity(asked, fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))).collect()
+    assert {r.doc_id for r in got if r.score >= 0.7} == set(range(100))
+
+
 def test_toxicity_without_examples(spark, insults):
     docs = spark.createDataFrame(insults[:20], "doc_id long, text string, toxic int")
     got = score_toxicity(docs, fit_toxicity(docs.where("toxic = 0"))).collect()

@@ -26,7 +26,6 @@ from textflock.session import materialize, ship_package
 
 MOST_EXAMPLES = 10_000
 NEAREST = 10
-VOCABULARY = 300
 LEAST_EVIDENCE = 30.0  # log-likelihood ratio; by chance about one word in 20 million
 TOXIC_FROM = 0.7
 BROADCAST_LABELS = 2_000_000  # 12 bytes each
@@ -147,8 +146,9 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """Learn from labelled texts; rows without text or label are left out.
 
     Words are counted over all rows; equal texts count once, or the words of a much
-    copied text would seem telling.  The ``VOCABULARY`` most telling words are kept.  Beyond ``most_examples`` rows the examples are a
-    sample of about that many, chosen by a hash of the id.
+    copied text would seem telling.  All words with enough evidence are kept.  Beyond
+    ``most_examples`` rows the examples are a sample of about that many, chosen by a hash
+    of the id.
     """
     spark = labelled.sparkSession
     ship_package(spark)
@@ -166,7 +166,7 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
     clean, toxic = total_counts(rows.select("text", "label"), "text", by_label, 2 << _TERM_BITS).reshape(2, -1)
     seen = np.flatnonzero(toxic * float(clean_rows) > clean * float(toxic_rows))
     evidence = _evidence(toxic[seen].astype(float), clean[seen].astype(float), toxic_rows, clean_rows)
-    useful = spark.sparkContext.broadcast(seen[evidence >= max(LEAST_EVIDENCE, np.sort(evidence)[-VOCABULARY:].min(initial=np.inf))])
+    useful = spark.sparkContext.broadcast(seen[evidence >= LEAST_EVIDENCE])
     del clean, toxic, seen, evidence
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
