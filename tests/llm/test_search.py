@@ -46,6 +46,20 @@ def test_copied_pages_keep_their_lines(spark):
     assert got == {i: text.removesuffix("\nfooter") for i, text, _ in rows}
 
 
+def test_pages_that_are_mostly_menu(spark):
+    rng = random.Random(9)
+    line = lambda n: " ".join(f"w{rng.randint(0, 9000)}" for _ in range(n))
+    menu = [line(rng.randint(1, 9)) for _ in range(40)]
+    own = [line(sum(len(x.split()) for x in menu) // 9) for _ in range(300)]  # a tenth of its page
+    copied = [line(25) for _ in range(8)]
+    rows = [(i, "\n".join([*menu[:20], text, *menu[20:]] if i % 3 else [text]), "a") for i, text in enumerate(own)]
+    for i in range(300, 500):  # copies of one document, with changed words in most lines
+        rows.append((i, "\n".join(" ".join(w if rng.random() < 0.97 else "new" for w in x.split()) for x in copied), "a"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, site string").repartition(3)
+    got = {r.doc_id: r.text for r in drop_boilerplate(docs, "site").collect()}
+    assert got == {i: own[i] if i < 300 else text for i, text, _ in rows}
+
+
 def test_footers_on_few_pages(spark):
     own = [" ".join(f"p{i}w{k}" for k in range(20)) for i in range(300)]
     footers = {**dict.fromkeys(range(0, 300, 10), "\nall rights reserved"), **dict.fromkeys(range(1, 270, 30), "\nprinted on paper"), 2: "\nonly twice", 3: "\nonly twice"}
