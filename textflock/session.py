@@ -23,6 +23,11 @@ RECOMMENDED_CONF = {
 }
 
 
+BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+SPARK_BATCH_BYTES = f"{64 << 20}b"  # Spark's default
+BATCH_BYTES = f"{8 << 20}b"
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8,
                   app_name: str = "textflock") -> SparkSession:
     """A local session for tests and small runs, UI off."""
@@ -71,12 +76,15 @@ def ship_package(spark: SparkSession) -> None:
     Jobs that run Python kernels call this first.  The package is zipped
     into the checkpoint folder and added with ``addPyFile`` once per
     context; a deployment that already ships it (``--py-files``) is not
-    affected.
+    affected.  Batches of long texts are also kept small, unless the session
+    has a limit of its own: each task holds several copies of a batch.
     """
     import io
     import os
     import zipfile
 
+    if spark.conf.get(BATCH_BYTES_KEY, None) == SPARK_BATCH_BYTES:
+        spark.conf.set(BATCH_BYTES_KEY, BATCH_BYTES)
     sc = spark.sparkContext
     if getattr(sc, "_textflock_shipped", False):
         return
