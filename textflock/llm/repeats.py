@@ -22,7 +22,7 @@ from textflock.llm.words import slices
 
 SKETCH_BITS = 28
 _SEGMENTS = 64
-_FLUSH = 2_000_000
+_FLUSH = 500_000
 _SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
