@@ -23,9 +23,11 @@ RECOMMENDED_CONF = {
 }
 
 
-BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
-SPARK_BATCH_BYTES = f"{64 << 20}b"  # Spark's default
-BATCH_BYTES = f"{8 << 20}b"
+# Limits of batches of rows, for tables of long texts: the setting, Spark's default and ours.
+BATCH_LIMITS = [
+    ("spark.sql.execution.arrow.maxBytesPerBatch", f"{64 << 20}b", f"{2 << 20}b"),
+    ("spark.sql.parquet.columnarReaderBatchSize", "4096", "512"),
+]
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8,
@@ -83,8 +85,9 @@ def ship_package(spark: SparkSession) -> None:
     import os
     import zipfile
 
-    if spark.conf.get(BATCH_BYTES_KEY, None) == SPARK_BATCH_BYTES:
-        spark.conf.set(BATCH_BYTES_KEY, BATCH_BYTES)
+    for key, default, limit in BATCH_LIMITS:
+        if spark.conf.get(key, None) == default:
+            spark.conf.set(key, limit)
     sc = spark.sparkContext
     if getattr(sc, "_textflock_shipped", False):
         return
