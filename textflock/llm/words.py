@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20  # numpy's temporary arrays then stay in the processor's cache
+SLICE_BYTES = 1 << 18  # numpy's temporary arrays then stay in the processor's cache
 _CHUNK = 1 << 16
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
