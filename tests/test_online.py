@@ -11,7 +11,7 @@ from pyspark.sql import Window, functions as F
 from tests.brute import online_keyed_by_rules
 from tests.helpers import assert_same, duck
 from textflock.plans.vectors import usable_vectors
-from textflock.streaming import ingest, store, windows
+from textflock.streaming import bursts, ingest, store, windows
 from textflock.streaming.clustering_jobs import online_cluster_global
 from textflock.streaming.online_keyed import online_cluster_keyed_df
 
@@ -107,6 +107,11 @@ def test_windows_match_whole_table(spark, root):
                 windows.FEED_DAILY_ACTIVITY_SQL)
 
 
+def test_bursts_with_late_messages_match_whole_table(spark, root):
+    src = _land(spark, root, "bus_messages", 4, "offset")  # each drop reaches over the whole time
+    assert_same(bursts.feed_bursts(spark, root, source=src), duck(root), bursts.FEED_BURSTS_SQL)
+
+
 @pytest.mark.parametrize("angles", [
     [("a", 0), ("b", 80), ("c", 170), ("d", 110), ("e", 100), ("f", 90)],
     [("a", 0), ("b", 90), ("c", 0), ("d", 0)],  # the saved clusters would join if they were fitted again

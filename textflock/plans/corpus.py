@@ -401,3 +401,29 @@ SELECT post_id, uuid, text, encode(text) AS payload,
        MAP {'text': text, 'uuid': uuid} AS attributes
 FROM u
 """
+
+
+def corpus_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, distinct cleaned texts and characters at every level of the corpus.
+
+    One row for each hierarchy and category, each hierarchy, and the whole corpus, and each
+    of these by split and for all splits; NULL means all.  Posts are first summed up by
+    text and category, so only those sums are repeated for the levels above.
+    """
+    groups = read_table(spark, root, "newsgroups").groupBy(TX.normalize_group("group_name").alias("category")).agg(F.min("hierarchy").alias("hierarchy"))
+    posts = with_category(distinct_posts(spark, root)).withColumn("clean", TX.clean_text("raw_text"))
+    texts = (posts.join(groups, "category").groupBy("hierarchy", "category", "split", text_digest("clean").alias("text"))
+             .agg(F.count("*").alias("n"), F.sum(TX.code_points("clean")).alias("chars")))
+    h, c, s = (F.col(x) for x in ("hierarchy", "category", "split"))
+    levels = texts.groupingSets([[h, c, s], [h, c], [h, s], [h], [s], []], h, c, s)
+    totals = levels.agg(F.sum("n").cast("long").alias("posts"), F.countDistinct("text").alias("texts"), F.sum("chars").cast("long").alias("chars"))
+    return totals.where("posts > 0")
+
+
+CORPUS_TOTALS_SQL = ("WITH p AS (SELECT DISTINCT * FROM posts), k AS (SELECT post_id, raw_text AS t FROM p)," + _CLEAN_CTE + """,
+g AS (SELECT DISTINCT hierarchy, lower(trim(group_name)) AS category FROM newsgroups)
+SELECT hierarchy, category, p.split, count(*) AS posts, count(DISTINCT q.t) AS texts, sum(length(q.t))::BIGINT AS chars
+FROM p JOIN q USING (post_id) JOIN g ON g.category = lower(trim(p.group_name))
+GROUP BY GROUPING SETS ((hierarchy, category, split), (hierarchy, category), (hierarchy, split), (hierarchy), (split), ())
+HAVING count(*) > 0
+""")

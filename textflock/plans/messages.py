@@ -166,3 +166,33 @@ SELECT feed, count(*) AS messages, count(*) FILTER (WHERE len = 0) AS empty,
        max(len)::BIGINT AS max_length
 FROM l GROUP BY feed
 """
+
+
+def republished_messages(spark: SparkSession, root: str, within_days: int = 30) -> DataFrame:
+    """Pairs of messages with equal id and text attributes, published at most ``within_days`` apart.
+
+    Time is cut into spans of that length.  Both messages of a pair lie in one span or in
+    two that follow each other, so the later one is offered to its own span and to the one
+    before, and an equality join finds each pair once.
+    """
+    span = within_days * 86_400_000_000
+    order = F.struct("publish_time", "partition", "offset", "message_id")
+    time = F.unix_micros("publish_time")
+    good = distinct_messages(spark, root).where(M.is_decodable()).select(
+        "message_id", M.attribute("uuid").alias("uuid"), F.sha2(M.attribute("text"), 256).alias("text"),
+        order.alias("place"), time.alias("time"), F.floor(time / F.lit(span)).alias("span"))
+    same = ["uuid", "text", "span"]
+    first = good.select(*same, F.col("message_id").alias("first_message"), F.col("place").alias("first_place"), F.col("time").alias("first_time"))
+    second = good.withColumn("span", F.explode(F.array(F.col("span"), F.col("span") - 1))).withColumnRenamed("message_id", "second_message")
+    pairs = first.join(second, same).where((F.col("first_place") < F.col("place")) & (F.col("time") - F.col("first_time") <= span))
+    return pairs.select("first_message", "second_message", "uuid", F.expr("(time - first_time) div 1000000").alias("gap_seconds"))
+
+
+REPUBLISHED_MESSAGES_SQL = """
+WITH d AS (SELECT DISTINCT ON (message_id) * FROM bus_messages),
+g AS (SELECT message_id, attributes['uuid'] AS uuid, attributes['text'] AS text, epoch_us(publish_time) AS us,
+             {'a': publish_time, 'b': "partition", 'c': "offset", 'd': message_id} AS place
+      FROM d WHERE list_contains(map_keys(attributes), 'text') AND list_contains(map_keys(attributes), 'uuid'))
+SELECT a.message_id AS first_message, b.message_id AS second_message, a.uuid, (b.us - a.us) // 1000000 AS gap_seconds
+FROM g a JOIN g b ON a.uuid = b.uuid AND a.text = b.text AND a.place < b.place AND b.us - a.us <= 30 * 86400000000
+"""
