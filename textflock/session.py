@@ -25,7 +25,7 @@ RECOMMENDED_CONF = {
 
 # Limits of batches of rows, for tables of long texts: the setting, Spark's default and ours.
 BATCH_LIMITS = [
-    ("spark.sql.execution.arrow.maxBytesPerBatch", f"{64 << 20}b", f"{2 << 20}b"),
+    ("spark.sql.execution.arrow.maxBytesPerBatch", f"{64 << 20}b", f"{1 << 20}b"),
     ("spark.sql.parquet.columnarReaderBatchSize", "4096", "512"),
 ]
 
