@@ -78,8 +78,8 @@ def ship_package(spark: SparkSession) -> None:
     Jobs that run Python kernels call this first.  The package is zipped
     into the checkpoint folder and added with ``addPyFile`` once per
     context; a deployment that already ships it (``--py-files``) is not
-    affected.  Batches of long texts are also kept small, unless the session
-    has a limit of its own: each task holds several copies of a batch.
+    affected.  Where the session has Spark's default for one of
+    ``BATCH_LIMITS``, it is lowered too: each task holds several copies of a batch.
     """
     import io
     import os
@@ -112,15 +112,19 @@ def ship_package(spark: SparkSession) -> None:
     sc._textflock_shipped = True
 
 
-def materialize(df, name: str):
+def materialize(df, name: str, codec: str = "snappy"):
     """Write ``df`` under the checkpoint root and return it read back.
 
     This cuts lineage like ``checkpoint()`` but costs one job: an eager
     reliable checkpoint computes its input once to count it and again to
     write it.  The table lives in shared storage, so later stages survive
     the loss of any executor.
+
+    The codec ``zstd`` suits large tables: its buffers are reused, while those of
+    ``snappy`` pile up outside the heap.  But Spark judges by the size of the files
+    what to broadcast, so tables that are unpacked for a join keep ``snappy``.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", codec).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
