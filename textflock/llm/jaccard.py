@@ -75,11 +75,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 mark = (mark[:, ends[1:]] - mark[:, ends[:-1]]).view(np.int64)
                 yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(size), pa.array(mark[0]), pa.array(mark[1]), pa.array(shared, pa.binary())], ["doc", "n", "f1", "f2", "shared"])
 
-    every = materialize(rows.mapInArrow(sets, "doc long, n long, f1 long, f2 long, shared binary"), "shingle-sets")
+    every = materialize(rows.mapInArrow(sets, "doc long, n long, f1 long, f2 long, shared binary"), "shingle-sets", "zstd")
     sketch.unpersist()
     same = ["n", "f1", "f2"]
     classes = every.where("shared is not null").groupBy(*same).agg(F.min("doc").alias("first"), F.min("shared").alias("shared"))
-    classes = materialize(classes, "shingle-classes")
+    classes = materialize(classes, "shingle-classes", "zstd")
     links = _links_between(classes.select(F.col("first").alias("doc"), "n", "shared"), percent, min(sketch_bits, 25))
     groups = materialize(classes.select(*same, "first").join(connected_components(links).withColumnRenamed("id", "first"), "first", "left")
                          .select(*same, F.coalesce("component_id", "first").alias("component_id")), "groups")

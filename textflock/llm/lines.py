@@ -72,7 +72,7 @@ def drop_boilerplate(docs: DataFrame, site_col: str, text_col: str = "text", rat
     held = pages.join(frequent, "site").withColumn("held", F.array_intersect(keys, "lines")).where(F.size("held") > 0)
     held = held.select("site", "page", "text", "held").mapInArrow(
         _phrases, f"site {pages.schema['site'].dataType.simpleString()}, page long, held array<long>, phrases array<array<long>>, words array<long>")
-    held = materialize(held.dropDuplicates(["site", "page"]), "pages-with-common-lines")
+    held = materialize(held.dropDuplicates(["site", "page"]), "pages-with-common-lines", "zstd")
     phrases = common(held.select("site", F.explode(F.array_distinct(F.flatten("phrases"))).alias("phrase")), "phrase")
 
     rare = F.array_except(F.flatten("phrases"), F.coalesce("known", F.array().cast("array<long>")))
@@ -80,7 +80,7 @@ def drop_boilerplate(docs: DataFrame, site_col: str, text_col: str = "text", rat
     total = lambda numbers: F.aggregate(numbers, F.lit(0).cast("long"), lambda a, b: a + b)
     judged = (held.join(phrases.withColumnRenamed("phrases", "known"), "site", "left").withColumn("rare", rare)
               .select("site", "held", (total(own_words) > LEAST_OWN * total("words")).alias("own")))
-    judged = materialize(judged, "pages-with-own-text")
+    judged = materialize(judged, "pages-with-own-text", "zstd")
     copies = judged.where("not own").groupBy("site").agg(F.count("*").alias("copies"))
     counts = totals.join(copies, "site", "left").select("site", (F.col("pages") - F.coalesce("copies", F.lit(0))).alias("pages"))
     lines = judged.select("site", "own", F.explode("held").alias("line")).groupBy("site", "line").agg(F.count_if("own").alias("n"), F.count("*").alias("all"))
