@@ -77,5 +77,5 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all steps to the documents under ``root``; return the packed pieces."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for name, step in STAGES:
-        docs = materialize(step(spark, docs, root), name.replace(" ", "-").lower())
+        docs = materialize(step(spark, docs, root), name.replace(" ", "-").lower(), "zstd")
     return docs
