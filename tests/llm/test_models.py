@@ -1,6 +1,8 @@
 """Trained operators on small made-up texts: held-out accuracy, odd rows and empty tables."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -42,13 +44,55 @@ def test_scores_prefer_the_target_text(spark):
     rows = [(i, " ".join(rng.choice(good if i % 2 else bad) for _ in range(60)), i % 2 == 1 and i < 200, 0) for i in range(300)]
     odd = [(900, None, True, 0), (901, " ", None, 0), (902, "g1 " * 20_000, False, 0), (1, rows[1][1], True, 0)]
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, good boolean, n_words int").repartition(3)
-    got = cross_entropy_difference(docs, "good", word_bits=14, pair_bits=16).collect()
+    got = cross_entropy_difference(docs, "good").collect()
     assert len(got) == len(rows) + len(odd)
     held_out = {r.doc_id: r.score for r in got if 200 <= r.doc_id < 300}
     assert max(s for i, s in held_out.items() if i % 2) < min(s for i, s in held_out.items() if not i % 2)
     empty = [r for r in got if r.doc_id in (900, 901)]
     assert all(r.score == 0 and r.n_words == 0 and r.target_loss is None for r in empty)
-    assert cross_entropy_difference(docs.limit(0), "good", word_bits=14, pair_bits=16).count() == 0
+    assert cross_entropy_difference(docs.limit(0), "good").count() == 0
+
+
+def plain_losses(texts, target):
+    """Bigram losses of each text by plain counts of the other texts."""
+    texts = [t.split() for t in texts]
+    vocabulary = len({w for t in texts for w in t})
+    n_all, n_target = sum(map(len, texts)), sum(len(t) for t, good in zip(texts, target) if good)
+    out = []
+    for i, text in enumerate(texts):
+        losses = []
+        for chosen, scale in ((target, 1), ([True] * len(texts), n_target / n_all)):
+            single, pairs = Counter(), Counter()
+            for j, other in enumerate(texts):
+                if j != i and chosen[j] and other:
+                    single.update(["<s>", *other])
+                    pairs.update(zip(["<s>", *other], other))
+            total = 0
+            for before, word in zip(["<s>", *text], text):
+                p = (single[word] * scale + 1) / (n_target + vocabulary)
+                total -= math.log((pairs[before, word] * scale + 20 * p) / (single[before] * scale + 20))
+            losses.append(total / len(text) if text else None)
+        out.append(losses)
+    return out
+
+
+def test_losses_equal_plain_counts(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 60}" for _ in range(rng.randint(0, 40))) for _ in range(60)]
+    texts += [texts[0], texts[1], "once"]
+    target = [i % 3 == 0 for i in range(len(texts))]
+    docs = spark.createDataFrame(list(zip(range(len(texts)), texts, target)), "doc_id long, text string, good boolean").repartition(3)
+    expected = plain_losses(texts, target)
+    for limits in ({}, {"chunk_words": 50, "segment_entries": 100}):
+        got = {r.doc_id: r for r in cross_entropy_difference(docs, "good", **limits).collect()}
+        assert len(got) == len(texts)
+        for i, (a, b) in enumerate(expected):
+            assert got[i].target_loss == pytest.approx(a) and got[i].background_loss == pytest.approx(b)
+
+
+def test_without_target_text_all_score_zero(spark):
+    docs = spark.createDataFrame([("a", "one two", None), ("b", "two", False)], "doc_id string, text string, good boolean")
+    assert {(r.doc_id, r.score) for r in cross_entropy_difference(docs, "good").collect()} == {("a", 0.0), ("b", 0.0)}
 
 
 @pytest.fixture(scope="module")

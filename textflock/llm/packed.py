@@ -21,11 +21,19 @@ def unpack(data: bytes, dtype) -> np.ndarray:
     return np.ascontiguousarray(planes.T).reshape(-1).view(dtype)
 
 
+def pack_counts(values: np.ndarray) -> bytes:
+    """Numbers from 0, in as few bytes as the largest one needs."""
+    width = next(w for w in (1, 2, 4, 8) if not len(values) or int(values.max()) < 1 << (8 * w))
+    return bytes([width]) + pack(values.astype(f"<u{width}"))
+
+
+def unpack_counts(data: bytes) -> np.ndarray:
+    return unpack(data[1:], f"<u{data[0]}").astype(np.int64)
+
+
 def pack_sorted(values: np.ndarray) -> bytes:
-    """Sorted unsigned numbers as steps, in as few bytes as the largest step needs."""
-    steps = np.diff(values, prepend=values.dtype.type(0))
-    width = next(w for w in (1, 2, 4, 8) if not len(steps) or int(steps.max()) < 1 << (8 * w))
-    return bytes([width]) + pack(steps.astype(f"<u{width}"))
+    """Sorted unsigned numbers as steps."""
+    return pack_counts(np.diff(values, prepend=values.dtype.type(0)))
 
 
 def unpack_sorted(data: bytes) -> np.ndarray:
