@@ -112,7 +112,7 @@ def ship_package(spark: SparkSession) -> None:
     sc._textflock_shipped = True
 
 
-def materialize(df, name: str, codec: str = "snappy"):
+def materialize(df, name: str, codec: str = "snappy", rows_per_file: int = 0):
     """Write ``df`` under the checkpoint root and return it read back.
 
     This cuts lineage like ``checkpoint()`` but costs one job: an eager
@@ -123,8 +123,11 @@ def materialize(df, name: str, codec: str = "snappy"):
     The codec ``zstd`` suits large tables: its buffers are reused, while those of
     ``snappy`` pile up outside the heap.  But Spark judges by the size of the files
     what to broadcast, so tables that are unpacked for a join keep ``snappy``.
+
+    ``rows_per_file`` is for rows of some megabytes each: a reader's batch never spans
+    files, so it bounds the batch.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
-    df.write.option("compression", codec).parquet(path)
+    df.write.option("compression", codec).option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
