@@ -54,6 +54,15 @@ def test_repeated_rows_and_ids(spark):
     assert got == sorted([(1, a, 0), (1, a, 0), (1, b, 0), (2, "tail", 30), (0, "only", 0)])
 
 
+def test_repeated_rows_lose_the_same_words(spark):
+    text = " ".join(f"a{i}" for i in range(30))
+    rows = [(0, text), (1, text + " tail"), (1, "x " + text), (1, text + " tail"), (2, text), (2, text)]
+    for partitions in (1, 4):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).repartition(partitions)
+        got = sorted((r.doc_id, r.text, r.n_removed) for r in drop_repeated_passages(docs).collect())
+        assert got == [(0, text, 0), (1, "tail", 30), (1, "tail", 30), (1, "x", 30), (2, "", 30), (2, "", 30)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert drop_repeated_passages(docs, sketch_bits=12).count() == 0

@@ -143,7 +143,7 @@ def cross_entropy_difference(docs: DataFrame, target_col: str, id_col: str = "do
         docs.mapInArrow(lambda batches: _chunks(batches, chunk_words),
                         f"docs array<{kind}>, target binary, sizes binary, distinct binary, words binary, "
                         "n_words long, n_target long, n_texts long, n_target_texts long")
-        .withColumn("chunk", F.monotonically_increasing_id()), "text-chunks", "zstd")
+        .withColumn("chunk", F.monotonically_increasing_id()), "text-chunks", "zstd", rows_per_file=16)
     n_words, n_target, n_texts, n_target_texts = (x or 0 for x in chunks.agg(*(F.sum(c) for c in ("n_words", "n_target", "n_texts", "n_target_texts"))).first())
     segments = 1 + 2 * n_words // segment_entries
 

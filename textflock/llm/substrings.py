@@ -4,12 +4,16 @@ A window is ``size`` consecutive words of one document.  A word goes if some
 window over it has the word sequence of a window that starts earlier: in a
 document with a smaller id, or further up in the same one.
 
-1. A count-min sketch of all windows tells which may be repeated
-   (``repeats``); it misses none.
-2. Only these are grouped exactly, by a 96-bit hash.  Each task keeps the first
-   of the windows it saw with one hash and marks the others, so a passage that
-   a third of all documents share sends one window for each task.
-3. Marks and texts meet by blocks of documents, where the words are cut out.
+1. Texts are written once as chunks of some megabytes.
+2. A count-min sketch tells which windows may be repeated; it misses none.  Equal
+   windows have the same lowest run of a few words, so only these runs are counted: about
+   one for every five words.  The sketch is one wide row of cells that grows with the text.
+   No task holds it: segments of it merge what the chunks counted, and tell each chunk
+   which of its own cells were hit twice.
+3. Only windows that may be repeated are grouped exactly, by a 96-bit hash.  Each chunk
+   keeps the first of its windows with one hash and marks the others, so a passage that
+   a third of all documents share sends one window for each chunk.
+4. Marks go back to their chunks, where the words are cut out.
 """
 
 from __future__ import annotations
@@ -21,20 +25,69 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from textflock.llm import words as W
-from textflock.llm.packed import bounds, pack, unpack
-from textflock.llm.repeats import SKETCH_BITS, repeat_sketch
-from textflock.session import ship_package
+from textflock.llm.packed import bounds, pack, pack_counts, pack_sorted, unpack, unpack_counts, unpack_sorted
+from textflock.session import materialize, ship_package
 
 WINDOW = 20
-_FLUSH = 1_000_000
-_MARKS = "part int, kind int, hash binary, check binary, doc binary, place binary"
+CHUNK_BYTES = 2 << 20
+SEGMENT_ENTRIES = 2_000_000
+_CELLS_PER_WORD = 16
+_LOWEST = -(1 << 63)
+_KEPT = pa.schema([("doc", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
 
 
-def next_prime(n: int) -> int:
-    n = max(n, 2)
-    while any(n % k == 0 for k in range(2, int(n ** 0.5) + 1)):
-        n += 1
-    return n
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the texts of many rows to one value."""
+    def chunk(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        docs, sizes, raw = map(np.concatenate, zip(*held))
+        words = W.word_edges(raw, np.append(0, np.cumsum(sizes)))[0].sum()
+        return pa.RecordBatch.from_pydict({"docs": pa.array([pack(docs)]), "sizes": pa.array([pack_counts(sizes)]),
+                                           "text": pa.array([raw.tobytes()], pa.binary()), "n_words": pa.array([int(words)], pa.int64())})
+
+    held, size = [], 0
+    for batch in batches:
+        for part in W.slices(batch, "text"):
+            raw, offsets = W.text_bytes(part.column("text"))
+            held.append((part.column("doc").to_numpy(), np.diff(offsets), raw))
+            size += len(raw) + 8 * part.num_rows
+            if size >= CHUNK_BYTES:
+                yield chunk(held)
+                held, size = [], 0
+    if held:
+        yield chunk(held)
+
+
+def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of each ``width`` neighbours."""
+    if len(values) < width:
+        return values[:0]
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = best(values[:-step], values[step:])
+        done += step
+    return values
+
+
+class _Windows:
+    """The windows of a chunk, and the cells of the sketch that they hit."""
+
+    def __init__(self, docs: bytes, sizes: bytes, text: bytes, size: int, bits: int):
+        self.docs, self.raw = unpack(docs, np.int64), np.frombuffer(text, np.uint8)
+        self.offsets = np.append(0, np.cumsum(unpack_counts(sizes)))
+        self.starts, self.ends, self.first = W.word_spans(self.raw, self.offsets)
+        self.words = W.hash_spans(self.raw, self.starts, self.ends)
+        self.at, self.counts = W.run_starts(self.first, size)
+        run = max(1, size * 3 // 5)
+        runs, width = W.run_hashes(self.words, run) | np.uint64(1), size - run + 1
+        lowest = _sliding(np.minimum, runs, width)
+        inside = np.zeros(len(lowest) + 2 * (width - 1), np.uint64)  # 0 for windows that cross texts
+        inside[self.at + width - 1] = lowest[self.at]
+        chosen = runs[_sliding(np.maximum, inside, width) == runs] if len(self.at) else runs[:0]
+        shift = np.uint64(64 - bits)
+        self.cells, hits = np.unique(chosen >> shift, return_counts=True)
+        self.twice = hits > 1
+        self.cell = np.searchsorted(self.cells, lowest[self.at] >> shift)
 
 
 def _first_of_each(hashes: np.ndarray, check: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +104,7 @@ def _first_of_each(hashes: np.ndarray, check: np.ndarray, doc: np.ndarray, place
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           size: int = WINDOW, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+                           size: int = WINDOW, sketch_bits: int | None = None) -> DataFrame:
     """Texts without the passages that occurred earlier.
 
     Returns ``doc_id, text, n_words, n_removed``, one row for each input row:
@@ -62,98 +115,97 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     equal count as one document, so neither removes the other.  Rows that share an
     id but not the text are ordered by a checksum of the text.  A null id counts as
     the smallest.  Other columns are ignored.
+
+    The sketch has ``2**sketch_bits`` cells; by default, at least 16 for each word.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shuffles = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts, blocks = shuffles, next_prime(4 * shuffles)  # at most parts x blocks rows carry the marks
-    lowest = -(1 << 63)
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(lowest)).alias("doc"), F.col(text_col).cast("string").alias("text"))
-
-    def window_hashes(column: pa.Array) -> np.ndarray:
-        words, first = W.hash_words(column)
-        starts, _ = W.run_starts(first, size)
-        return W.run_hashes(words, size)[starts]
-
-    sketch = spark.sparkContext.broadcast(repeat_sketch(rows, "text", window_hashes, sketch_bits))
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-            hashes, check, doc, place = map(np.concatenate, zip(*held))
-            first, later = _first_of_each(hashes, check, doc, place)
-            part = (hashes[first] >> np.uint64(32)).astype(np.int64) * parts >> 32
-            cuts = np.searchsorted(part, np.arange(parts + 1))  # first is in the order of the hashes
-            out = [(k, 0, pack(hashes[i]), pack(check[i]), pack(doc[i]), pack(place[i]))
-                   for k in range(parts) if len(i := first[cuts[k]:cuts[k + 1]])]
-            if len(later):
-                out.append((int(hashes[later[0]] % np.uint64(parts)), 1, b"", b"", pack(doc[later]), pack(place[later])))
-            return pa.RecordBatch.from_pylist([dict(zip(("part", "kind", "hash", "check", "doc", "place"), x)) for x in out], _marks_schema())
-
-        held, count = [], 0
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_LOWEST)).alias("doc"), F.col(text_col).cast("string").alias("text"))
+    chunks = materialize(rows.mapInArrow(_chunks, "docs binary, sizes binary, text binary, n_words long")
+                         .withColumn("chunk", F.monotonically_increasing_id()), "text-chunks", "zstd", rows_per_file=16)
+    n_words = chunks.agg(F.sum("n_words")).first()[0] or 0
+    chunks = chunks.drop("n_words")
+    bits = sketch_bits or max(16, (_CELLS_PER_WORD * n_words).bit_length())
+    segments = 1 + n_words // (4 * SEGMENT_ENTRIES)  # a run is counted for about every fifth word
+    parts = 1 + n_words // SEGMENT_ENTRIES
+
+    def windows(row: dict) -> _Windows:
+        return _Windows(row["docs"], row["sizes"], row["text"], size, bits)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in W.slices(batch, "text"):
-                words, first = W.hash_words(part.column("text"))
-                starts, counts = W.run_starts(first, size)
-                hashes = W.run_hashes(words, size)[starts]
-                keep = np.flatnonzero(sketch.value.may_repeat(hashes))
-                if not len(keep):
-                    continue
-                row = np.repeat(np.arange(part.num_rows), counts)[keep]
-                start = starts[keep]
-                # the text's checksum above the word's number: only rows that share an id differ in it
-                tag = _text_tags(words, first)
-                place = tag[row] << 40 | (start - first[row])
-                held.append((hashes[keep], (W.run_hashes(words, size, seed=7)[start] >> np.uint64(32)).astype(np.uint32),
-                             part.column("doc").to_numpy()[row], place))
-                count += len(keep)
-                if count >= _FLUSH:
-                    yield flush(held)
-                    held, count = [], 0
-        if count:
-            yield flush(held)
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                found = windows(row)
+                segment = ((found.cells >> np.uint64(max(bits - 32, 0))) * np.uint64(segments) >> np.uint64(min(bits, 32))).astype(np.int64)
+                cuts = bounds(segment)
+                pieces = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
+                yield pa.RecordBatch.from_pydict({
+                    "segment": pa.array([int(segment[x.start]) for x in pieces], pa.int64()), "chunk": pa.array([row["chunk"]] * len(pieces), pa.int64()),
+                    "lowest": pa.array([int(found.cells[x.start]) for x in pieces], pa.int64()),
+                    "cells": pa.array([pack_sorted(found.cells[x] - found.cells[x.start]) for x in pieces], pa.binary()),
+                    "twice": pa.array([np.packbits(found.twice[x]).tobytes() for x in pieces], pa.binary())})
+
+    def merge(table: pa.Table) -> pa.Table:
+        """Add up the hits of a segment's cells, and tell each chunk which of its own were hit twice."""
+        cells = [unpack_sorted(x.as_py()) + np.uint64(low.as_py()) for x, low in zip(table.column("cells"), table.column("lowest"))]
+        twice = [np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=len(c)) for x, c in zip(table.column("twice"), cells)]
+        _, at = np.unique(np.concatenate(cells), return_inverse=True)
+        repeated = (np.bincount(at, 1 + np.concatenate(twice)) > 1)[at]
+        each = np.split(repeated, np.cumsum([len(c) for c in cells])[:-1])
+        return pa.table({"chunk": table.column("chunk"), "segment": table.column("segment"), "n": pa.array([len(x) for x in each], pa.int64()),
+                         "repeated": pa.array([np.packbits(x).tobytes() for x in each], pa.binary())})
+
+    def candidates(table: pa.Table, answer: pa.Table) -> pa.Table:
+        row = table.to_pylist()[0]
+        found = windows(row)
+        answer = answer.sort_by("segment")  # segments follow the order of the cells
+        repeated = np.concatenate([np.empty(0, np.uint8), *(np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=n.as_py())
+                                                            for x, n in zip(answer.column("repeated"), answer.column("n")))])
+        keep = np.flatnonzero(repeated[found.cell]) if len(found.cell) else np.empty(0, np.int64)
+        start, text = found.at[keep], np.repeat(np.arange(len(found.docs)), found.counts)[keep]
+        hashes = W.run_hashes(found.words, size)[start]
+        check = (W.run_hashes(found.words, size, seed=7)[start] >> np.uint64(32)).astype(np.uint32)
+        # the text's checksum above the word's number: only rows that share an id differ in it
+        place = _text_tags(found.words, found.first)[text] << 40 | (start - found.first[text])
+        doc = found.docs[text]
+        first, later = _first_of_each(hashes, check, doc, place) if len(keep) else (keep, keep)
+        part = ((hashes[first] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)  # first is in the order of the hashes
+        cuts = bounds(part)
+        out = [(int(part[a]), pack(hashes[i]), pack(check[i]), pack(doc[i]), pack(place[i]), pack_counts(start[i]))
+               for a, b in zip(cuts[:-1], cuts[1:]) for i in [first[a:b]]]
+        if len(later):
+            out.append((row["chunk"] % parts, None, None, None, None, pack_counts(start[later])))
+        names = ("part", "hash", "check", "doc", "place", "start")
+        return pa.Table.from_pylist([dict(zip(names, x), chunk=row["chunk"]) for x in out],
+                                    pa.schema([("chunk", pa.int64()), ("part", pa.int64()), *((c, pa.binary()) for c in names[1:])]))
 
     def later_windows(table: pa.Table) -> pa.Table:
-        column = lambda name, kind, dtype: [unpack(v.as_py(), dtype) for v, k in zip(table.column(name), table.column("kind")) if k.as_py() == kind]
-        docs_, places = column("doc", 1, np.int64), column("place", 1, np.int64)
-        if hashes := column("hash", 0, np.uint64):
-            doc, place = np.concatenate(column("doc", 0, np.int64)), np.concatenate(column("place", 0, np.int64))
-            _, later = _first_of_each(np.concatenate(hashes), np.concatenate(column("check", 0, np.uint32)), doc, place)
-            docs_.append(doc[later])
-            places.append(place[later])
-        doc, place = np.concatenate(docs_), np.concatenate(places)
-        block = np.mod(doc, blocks)
-        order = np.argsort(block, kind="stable")
-        block, doc, place = block[order], doc[order], place[order]
-        cuts = bounds(block)
-        return pa.table({"block": pa.array(block[cuts[:-1]] if len(block) else [], pa.int64()),
-                         "doc": pa.array([pack(doc[a:b]) for a, b in zip(cuts[:-1], cuts[1:])] if len(block) else [], pa.binary()),
-                         "place": pa.array([pack(place[a:b]) for a, b in zip(cuts[:-1], cuts[1:])] if len(block) else [], pa.binary())})
-
-    def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
-        doc = [unpack(v.as_py(), np.int64) for v in marks.column("doc")]
-        doc = np.concatenate(doc) if doc else np.empty(0, np.int64)
-        place = [unpack(v.as_py(), np.int64) for v in marks.column("place")]
-        place = np.concatenate(place) if place else np.empty(0, np.int64)
-        order = np.lexsort((place, doc))
-        doc, place = doc[order], place[order]
-        out = []
-        for batch in texts.combine_chunks().to_batches():
-            for part in W.slices(batch, "text"):
-                out.append(_without(part, doc, place, size))
-        return pa.Table.from_batches(out, _KEPT) if out else _KEPT.empty_table()
-
-    marks = (rows.mapInArrow(candidates, _MARKS).groupBy("part")
-             .applyInArrow(later_windows, "block long, doc binary, place binary"))
-    kept = (rows.withColumn("block", F.pmod("doc", F.lit(blocks))).groupBy("block")
-            .cogroup(marks.groupBy("block")).applyInArrow(cut, "doc long, text string, n_words long, n_removed long"))
-    return kept.select(F.when(F.col("doc") != lowest, F.col("doc")).alias(id_col), "text", "n_words", "n_removed")
-
-
-_KEPT = pa.schema([("doc", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
-
-
-def _marks_schema() -> pa.Schema:
-    return pa.schema([("part", pa.int32()), ("kind", pa.int32()), *((c, pa.binary()) for c in ("hash", "check", "doc", "place"))])
+        marked = table.filter(table.column("hash").is_null()).select(["chunk", "start"])
+        table = table.filter(table.column("hash").is_valid())
+        if not table.num_rows:
+            return marked
+        column = lambda name, dtype: np.concatenate([unpack(x.as_py(), dtype) for x in table.column(name)])
+        start = [unpack_counts(x.as_py()) for x in table.column("start")]
+        _, later = _first_of_each(column("hash", np.uint64), column("check", np.uint32), column("doc", np.int64), column("place", np.int64))
+        later.sort()
+        cuts = np.searchsorted(later, np.append(0, np.cumsum([len(x) for x in start])))
+        start = np.concatenate(start)
+        found = [(chunk.as_py(), pack_counts(start[later[a:b]])) for chunk, a, b in zip(table.column("chunk"), cuts[:-1], cuts[1:]) if b > a]
+        return pa.concat_tables([marked, pa.table({"chunk": pa.array([x[0] for x in found], pa.int64()), "start": pa.array([x[1] for x in found], pa.binary())})])
+
+    def cut(table: pa.Table, marks: pa.Table) -> pa.Table:
+        row = table.to_pylist()[0]
+        at = np.concatenate([np.empty(0, np.int64), *(unpack_counts(x.as_py()) for x in marks.column("start"))])
+        return _without(unpack(row["docs"], np.int64), np.frombuffer(row["text"], np.uint8), np.append(0, np.cumsum(unpack_counts(row["sizes"]))), at, size)
+
+    answers = (chunks.mapInArrow(count, "segment long, chunk long, lowest long, cells binary, twice binary")
+               .groupBy("segment").applyInArrow(merge, "chunk long, segment long, n long, repeated binary"))
+    marks = (chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+             .applyInArrow(candidates, "chunk long, part long, hash binary, check binary, doc binary, place binary, start binary")
+             .groupBy("part").applyInArrow(later_windows, "chunk long, start binary"))
+    kept = chunks.groupBy("chunk").cogroup(marks.groupBy("chunk")).applyInArrow(cut, "doc long, text string, n_words long, n_removed long")
+    return kept.select(F.when(F.col("doc") != _LOWEST, F.col("doc")).alias(id_col), "text", "n_words", "n_removed")
 
 
 def _text_tags(words: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -164,27 +216,19 @@ def _text_tags(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     return ((total[first[1:]] - total[first[:-1]]) >> np.uint64(48)).astype(np.int64)
 
 
-def _without(part: pa.RecordBatch, doc: np.ndarray, place: np.ndarray, size: int) -> pa.RecordBatch:
-    """The texts of a batch without the words under the marked windows."""
-    raw, offsets = W.text_bytes(part.column("text"))
+def _without(docs: np.ndarray, raw: np.ndarray, offsets: np.ndarray, at: np.ndarray, size: int) -> pa.Table:
+    """The texts of a chunk without the words under the windows that start at the words ``at``."""
     starts, ends, first = W.word_spans(raw, offsets)
-    ids = part.column("doc").to_numpy()
-    keep = np.ones(len(starts), bool)
-    lo, hi = np.searchsorted(doc, ids), np.searchsorted(doc, ids, "right")
-    marked = np.flatnonzero(hi > lo)
-    if len(marked):
-        tags = _text_tags(W.hash_spans(raw, starts, ends), first)
-        for i in marked.tolist():
-            at = place[lo[i]:hi[i]]
-            at = at[at >> 40 == tags[i]] & ((1 << 40) - 1)
-            steps = np.zeros(int(first[i + 1] - first[i]) + 1, np.int64)
-            np.add.at(steps, at, 1)
-            np.add.at(steps, at + size, -1)
-            keep[first[i]:first[i + 1]] = np.cumsum(steps[:-1]) == 0
+    over = np.bincount(at, minlength=len(starts) + 1) - np.bincount(at + size, minlength=len(starts) + 1)
+    keep = np.cumsum(over[:-1]) == 0
+    if len(np.unique(docs)) < len(docs):  # of rows that are equal, only the first one's windows were grouped
+        rows = np.stack((docs, _text_tags(W.hash_spans(raw, starts, ends), first), np.diff(first)))
+        _, one, same = np.unique(rows, axis=1, return_index=True, return_inverse=True)
+        keep = keep[W.ragged(first[:-1][one[same.reshape(-1)]], np.diff(first))]
     before = np.concatenate(([0], np.cumsum(keep)))
     kept = before[first[1:]] - before[first[:-1]]
     # one space follows each kept word but the last one of its row
-    row = np.repeat(np.arange(part.num_rows), np.diff(first))[keep]
+    row = np.repeat(np.arange(len(docs)), np.diff(first))[keep]
     s, e = starts[keep], ends[keep]
     more = np.append(row[1:] == row[:-1], False) if len(row) else np.empty(0, bool)
     steps = np.zeros(len(raw) + 2, np.int8)
@@ -194,9 +238,8 @@ def _without(part: pa.RecordBatch, doc: np.ndarray, place: np.ndarray, size: int
     text = np.where((raw == 0x20) | (raw - np.uint8(9) <= 4), np.uint8(0x20), raw)[take]
     sizes = np.concatenate(([0], np.cumsum(take)))
     cuts = sizes[offsets].astype(np.int32)
-    column = pa.Array.from_buffers(pa.string(), part.num_rows, [None, pa.py_buffer(cuts), pa.py_buffer(text)])
-    return pa.RecordBatch.from_arrays([part.column("doc"), column, pa.array(np.diff(first), pa.int64()),
-                                       pa.array(np.diff(first) - kept, pa.int64())], schema=_KEPT)
+    column = pa.Array.from_buffers(pa.string(), len(docs), [None, pa.py_buffer(cuts), pa.py_buffer(text)])
+    return pa.Table.from_arrays([pa.array(docs), column, pa.array(np.diff(first), pa.int64()), pa.array(np.diff(first) - kept, pa.int64())], schema=_KEPT)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
