@@ -3,9 +3,9 @@
 A document's set holds the hashes of its runs of five words.  Two documents link when
 they share at least 75 % of the union of their sets.  The search loses no link:
 
-1. A count-min sketch of all sets (``repeats``) tells which n-grams may be in more than
-   one.  A document of which less than 75 % may be elsewhere has no partner.  Equal sets
-   become one class first, and the classes left are tested again among themselves.
+1. A count-min sketch of all sets (``textchunks``) tells which n-grams may be in more than
+   one.  It grows with the text.  A document of which less than 75 % may be elsewhere has no partner.  Equal sets
+   become one class first, and the classes left are tested again among themselves (``repeats``).
 2. Classes that share one of their lowest n-grams are compared with the smallest of
    them.  This joins most near copies at the cost of one comparison each.
 3. Any two linked sets share an n-gram among the first quarter of both, in one order of
@@ -27,18 +27,19 @@ from textflock.llm.cells import meet
 from textflock.llm.components import connected_components
 from textflock.llm.counttree import GROUPS, close_pairs, count_vector, fine_counts, most_common
 from textflock.llm.embeddings import _groups
-from textflock.llm.packed import pack, unpack
+from textflock.llm.packed import pack, unpack, unpack_counts
 from textflock.llm.repeats import repeat_sketch
+from textflock.llm.textchunks import SEGMENT_ENTRIES, cell_bits, hit_twice, repeated_cells, text_chunks
 from textflock.session import materialize, ship_package
 
 WORDS = 5
 PERCENT = 75
-SKETCH_BITS = 27
+MOST_BITS = 28  # of the second sketch, which tasks hold: 64 MB
 _LOWEST = 3
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
-                      percent: int = PERCENT, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+                      percent: int = PERCENT, sketch_bits: int | None = None) -> DataFrame:
     """Each document's set size and group.
 
     Returns ``doc_id, n_shingles, component_id``, one row for each input row: how many
@@ -52,35 +53,44 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ship_package(spark)
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text")).where("doc is not null")
 
-    def all_shingles(column: pa.Array) -> np.ndarray:
-        return np.concatenate([np.empty(0, np.uint64), *W.shingle_sets(column, words)])
-
-    sketch = spark.sparkContext.broadcast(repeat_sketch(rows, "text", all_shingles, sketch_bits))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in W.slices(batch, "text"):
-                found = list(W.shingle_sets(part.column("text"), words))
-                size = np.array([len(x) for x in found])
-                every = np.concatenate([np.empty(0, np.uint64), *found])
-                repeated = sketch.value.may_repeat(every)
-                mark = np.zeros((2, len(every) + 1), np.uint64)
-                np.cumsum(W.mix(every), out=mark[0, 1:])
-                np.cumsum(W.mix(every + np.uint64(1)), out=mark[1, 1:])
-                ends = np.concatenate(([0], np.cumsum(size)))
-                shared = []
-                for x, a, b in zip(found, ends[:-1], ends[1:]):
-                    some = x[repeated[a:b]]
-                    shared.append(pack(some) if len(x) and 100 * len(some) >= percent * len(x) else None)
-                mark = (mark[:, ends[1:]] - mark[:, ends[:-1]]).view(np.int64)
-                yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(size), pa.array(mark[0]), pa.array(mark[1]), pa.array(shared, pa.binary())], ["doc", "n", "f1", "f2", "shared"])
-
-    every = materialize(rows.mapInArrow(sets, "doc long, n long, f1 long, f2 long, shared binary"), "shingle-sets", "zstd")
-    sketch.unpersist()
+    chunks, n_words = text_chunks(rows)
+    bits = sketch_bits or cell_bits(n_words)
+
+    def sets_of(row: dict) -> tuple[list[np.ndarray], np.ndarray]:
+        """The set of each text of a chunk, and all of them in one array."""
+        offsets = np.append(0, np.cumsum(unpack_counts(row["sizes"])))
+        texts = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(row["text"])])
+        found = list(W.shingle_sets(texts, words))
+        return found, np.concatenate([np.empty(0, np.uint64), *found])
+
+    def cells(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        found, hits = np.unique(sets_of(row)[1] >> np.uint64(64 - bits), return_counts=True)
+        return found, hits > 1
+
+    def sets(table: pa.Table, answer: pa.Table) -> pa.Table:
+        row = table.to_pylist()[0]
+        found, every = sets_of(row)
+        size = np.array([len(x) for x in found])
+        repeated = hit_twice(answer)[np.unique(every >> np.uint64(64 - bits), return_inverse=True)[1]]
+        mark = np.zeros((2, len(every) + 1), np.uint64)
+        np.cumsum(W.mix(every), out=mark[0, 1:])
+        np.cumsum(W.mix(every + np.uint64(1)), out=mark[1, 1:])
+        ends = np.concatenate(([0], np.cumsum(size)))
+        shared = []
+        for x, a, b in zip(found, ends[:-1], ends[1:]):
+            some = x[repeated[a:b]]
+            shared.append(pack(some) if len(x) and 100 * len(some) >= percent * len(x) else None)
+        mark = (mark[:, ends[1:]] - mark[:, ends[:-1]]).view(np.int64)
+        return pa.table({"doc": unpack(row["docs"], np.int64), "n": size, "f1": mark[0], "f2": mark[1], "shared": pa.array(shared, pa.binary())})
+
+    answers = repeated_cells(chunks, cells, bits, 1 + n_words // SEGMENT_ENTRIES)
+    every = materialize(chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+                        .applyInArrow(sets, "doc long, n long, f1 long, f2 long, shared binary"), "shingle-sets", "zstd")
     same = ["n", "f1", "f2"]
     classes = every.where("shared is not null").groupBy(*same).agg(F.min("doc").alias("first"), F.min("shared").alias("shared"))
     classes = materialize(classes, "shingle-classes", "zstd")
-    links = _links_between(classes.select(F.col("first").alias("doc"), "n", "shared"), percent, min(sketch_bits, 25))
+    n_shared = classes.agg(F.sum("n")).first()[0] or 0
+    links = _links_between(classes.select(F.col("first").alias("doc"), "n", "shared"), percent, min(bits, cell_bits(n_shared), MOST_BITS))
     groups = materialize(classes.select(*same, "first").join(connected_components(links).withColumnRenamed("id", "first"), "first", "left")
                          .select(*same, F.coalesce("component_id", "first").alias("component_id")), "groups")
     found = every.select("doc", *same).join(groups, same, "left")

@@ -25,38 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from textflock.llm import words as W
-from textflock.llm.packed import bounds, pack, pack_counts, pack_sorted, unpack, unpack_counts, unpack_sorted
-from textflock.session import materialize, ship_package
+from textflock.llm.packed import bounds, pack, pack_counts, unpack, unpack_counts
+from textflock.llm.textchunks import SEGMENT_ENTRIES, cell_bits, hit_twice, repeated_cells, text_chunks
+from textflock.session import ship_package
 
 WINDOW = 20
-CHUNK_BYTES = 2 << 20
-SEGMENT_ENTRIES = 2_000_000
-_CELLS_PER_WORD = 16
 _LOWEST = -(1 << 63)
 _KEPT = pa.schema([("doc", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the texts of many rows to one value."""
-    def chunk(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        docs, sizes, raw = map(np.concatenate, zip(*held))
-        words = W.word_edges(raw, np.append(0, np.cumsum(sizes)))[0].sum()
-        return pa.RecordBatch.from_pydict({"docs": pa.array([pack(docs)]), "sizes": pa.array([pack_counts(sizes)]),
-                                           "text": pa.array([raw.tobytes()], pa.binary()), "n_words": pa.array([int(words)], pa.int64())})
-
-    held, size = [], 0
-    for batch in batches:
-        for part in W.slices(batch, "text"):
-            raw, offsets = W.text_bytes(part.column("text"))
-            held.append((part.column("doc").to_numpy(), np.diff(offsets), raw))
-            size += len(raw) + 8 * part.num_rows
-            if size >= CHUNK_BYTES:
-                yield chunk(held)
-                held, size = [], 0
-    if held:
-        yield chunk(held)
-
-
 def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of each ``width`` neighbours."""
     if len(values) < width:
@@ -121,47 +98,22 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_LOWEST)).alias("doc"), F.col(text_col).cast("string").alias("text"))
-    chunks = materialize(rows.mapInArrow(_chunks, "docs binary, sizes binary, text binary, n_words long")
-                         .withColumn("chunk", F.monotonically_increasing_id()), "text-chunks", "zstd", rows_per_file=16)
-    n_words = chunks.agg(F.sum("n_words")).first()[0] or 0
-    chunks = chunks.drop("n_words")
-    bits = sketch_bits or max(16, (_CELLS_PER_WORD * n_words).bit_length())
+    chunks, n_words = text_chunks(rows)
+    bits = sketch_bits or cell_bits(n_words)
     segments = 1 + n_words // (4 * SEGMENT_ENTRIES)  # a run is counted for about every fifth word
     parts = 1 + n_words // SEGMENT_ENTRIES
 
     def windows(row: dict) -> _Windows:
         return _Windows(row["docs"], row["sizes"], row["text"], size, bits)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                found = windows(row)
-                segment = ((found.cells >> np.uint64(max(bits - 32, 0))) * np.uint64(segments) >> np.uint64(min(bits, 32))).astype(np.int64)
-                cuts = bounds(segment)
-                pieces = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
-                yield pa.RecordBatch.from_pydict({
-                    "segment": pa.array([int(segment[x.start]) for x in pieces], pa.int64()), "chunk": pa.array([row["chunk"]] * len(pieces), pa.int64()),
-                    "lowest": pa.array([int(found.cells[x.start]) for x in pieces], pa.int64()),
-                    "cells": pa.array([pack_sorted(found.cells[x] - found.cells[x.start]) for x in pieces], pa.binary()),
-                    "twice": pa.array([np.packbits(found.twice[x]).tobytes() for x in pieces], pa.binary())})
-
-    def merge(table: pa.Table) -> pa.Table:
-        """Add up the hits of a segment's cells, and tell each chunk which of its own were hit twice."""
-        cells = [unpack_sorted(x.as_py()) + np.uint64(low.as_py()) for x, low in zip(table.column("cells"), table.column("lowest"))]
-        twice = [np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=len(c)) for x, c in zip(table.column("twice"), cells)]
-        _, at = np.unique(np.concatenate(cells), return_inverse=True)
-        repeated = (np.bincount(at, 1 + np.concatenate(twice)) > 1)[at]
-        each = np.split(repeated, np.cumsum([len(c) for c in cells])[:-1])
-        return pa.table({"chunk": table.column("chunk"), "segment": table.column("segment"), "n": pa.array([len(x) for x in each], pa.int64()),
-                         "repeated": pa.array([np.packbits(x).tobytes() for x in each], pa.binary())})
+    def cells(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        found = windows(row)
+        return found.cells, found.twice
 
     def candidates(table: pa.Table, answer: pa.Table) -> pa.Table:
         row = table.to_pylist()[0]
         found = windows(row)
-        answer = answer.sort_by("segment")  # segments follow the order of the cells
-        repeated = np.concatenate([np.empty(0, np.uint8), *(np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=n.as_py())
-                                                            for x, n in zip(answer.column("repeated"), answer.column("n")))])
+        repeated = hit_twice(answer)
         keep = np.flatnonzero(repeated[found.cell]) if len(found.cell) else np.empty(0, np.int64)
         start, text = found.at[keep], np.repeat(np.arange(len(found.docs)), found.counts)[keep]
         hashes = W.run_hashes(found.words, size)[start]
@@ -199,8 +151,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         at = np.concatenate([np.empty(0, np.int64), *(unpack_counts(x.as_py()) for x in marks.column("start"))])
         return _without(unpack(row["docs"], np.int64), np.frombuffer(row["text"], np.uint8), np.append(0, np.cumsum(unpack_counts(row["sizes"]))), at, size)
 
-    answers = (chunks.mapInArrow(count, "segment long, chunk long, lowest long, cells binary, twice binary")
-               .groupBy("segment").applyInArrow(merge, "chunk long, segment long, n long, repeated binary"))
+    answers = repeated_cells(chunks, cells, bits, segments)
     marks = (chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
              .applyInArrow(candidates, "chunk long, part long, hash binary, check binary, doc binary, place binary, start binary")
              .groupBy("part").applyInArrow(later_windows, "chunk long, start binary"))
