@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from textflock.llm import words as W
 from textflock.llm.packed import bounds, pack, unpack
@@ -148,18 +148,18 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
     """
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.drop("lang_pred", "score")
     used = np.flatnonzero(model.weights.any(1))
     shared = spark.sparkContext.broadcast((model.languages, model.idf.astype(np.float32), used, model.weights[used], model.bias / model.temperature, model.temperature))
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         languages, idf, used, some, bias, temperature = shared.value
         weights = np.zeros((1 << BITS, len(languages)))
         weights[used] = some / temperature
         names = np.array([*languages, UNDETERMINED], object)
         for batch in batches:
-            for part in W.slices(batch, text_col):
-                text = part.column(text_col)
+            found = []
+            for part in W.slices(pa.record_batch([batch], ["text"]), "text"):
+                text = part.column("text")
                 known = np.array(pc.match_substring_regex(text.fill_null(""), r"\p{L}").to_pylist(), bool) & bool(languages)
                 best, score = np.full(len(text), len(languages)), np.zeros(len(text))
                 if known.any():
@@ -169,10 +169,14 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
                     p = np.exp(out - out.max(1, keepdims=True))
                     p /= p.sum(1, keepdims=True)
                     best[known], score[known] = p.argmax(1)[known], p.max(1)[known]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names[best], pa.string()), pa.array(score)], [*part.schema.names, "lang_pred", "score"])
-
-    schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return docs.mapInArrow(predict, schema)
+                found.append((names[best], score))
+            best, score = map(np.concatenate, zip(*found)) if found else (names[:0], np.zeros(0))
+            yield pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(score)], ["lang_pred", "score"])
+
+    # only the texts go to Python, and one run serves all uses of the result
+    predicted = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()
+    found = docs.drop("lang_pred", "score").withColumn("__predicted", predicted(F.col(text_col).cast("string")))
+    return found.withColumns({c: F.col(f"__predicted.{c}") for c in ("lang_pred", "score")}).drop("__predicted")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
