@@ -2,10 +2,12 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.brute import fold, sq
 from tests.helpers import assert_same, duck
+from textflock.operators.assign import nearest_centroid, update_labels
 from textflock.plans import clustering as CL
 from textflock.plans.vectors import usable_vectors
 from textflock.sources.tables import read_table
@@ -130,3 +132,30 @@ def test_birch_fit_global_counts_every_row(spark, root):
     model = CL.birch_fit(spark, root, shards=8, fan_in=2)
     total = model.agg(F.sum("n")).first()[0]
     assert total == usable_vectors(spark, root).count()
+
+
+def test_updated_labels_equal_a_full_pass(spark):
+    rng = np.random.default_rng(5)
+    before = rng.integers(-9, 10, (40, 2)).astype(float)  # whole numbers, so that many distances tie
+    after = np.concatenate([before, rng.integers(-9, 10, (4, 2))])
+    after[:3] += 1
+    vectors = [x.tolist() for x in rng.integers(-9, 10, (500, 2)).astype(float)]
+    names = {"vector": "v", "centroid_id": "c", "centroid": "at"}
+
+    def centroids(values):
+        return spark.createDataFrame([(0, i, x.tolist(), i < 3 or i >= 40) for i, x in enumerate(values)], "k int, c long, at array<double>, changed boolean")
+
+    points = spark.createDataFrame([(0, i, v) for i, v in enumerate(vectors)], "k int, id long, v array<double>")
+    labelled = nearest_centroid(points, centroids(before), ["k"], **names)
+    labelled = labelled.withColumns({c: F.when(F.col("id") >= 20, F.col(c)) for c in ("c", "sq_dist")})  # some points are new
+    expected = {r.id: (r.c, r.sq_dist) for r in nearest_centroid(points, centroids(after), ["k"], **names).collect()}
+    found = update_labels(labelled, centroids(after), ["k"], changed="changed", **names).collect()
+    assert len(found) == len(vectors) and {r.id: (r.c, r.sq_dist) for r in found} == expected
+
+
+def test_points_out_of_reach_are_not_scored_again(spark):
+    centroids = spark.createDataFrame([(0, 0, [0.0], False), (0, 1, [10.0], True)], "k int, c long, at array<double>, changed boolean")
+    # 0.25 isn't the true distance, so a new score would show
+    points = spark.createDataFrame([(0, "near its own", [1.0], 0, 0.25), (0, "between", [6.0], 0, 36.0)], "k int, id string, v array<double>, c long, sq_dist double")
+    found = update_labels(points, centroids, ["k"], vector="v", centroid_id="c", centroid="at", changed="changed").collect()
+    assert {r.id: (r.c, r.sq_dist) for r in found} == {"near its own": (0, 0.25), "between": (1, 16.0)}
