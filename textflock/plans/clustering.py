@@ -393,18 +393,19 @@ def _summary_fold_sql(name: str, keys: str, items: str) -> str:
 
 # birch_fit with its defaults: 64 shards by pmod(seq, 64), radius 0.7, merged
 # in rounds of 8 (shards 0-7, 8-15, ... then the eight round results)
-BIRCH_FIT_SQL = ("WITH RECURSIVE" + _USABLE_ROWS_SQL + ","
-                 + _summary_fold_sql("shard_model", "g", """
+_GLOBAL_MODEL_SQL = ("WITH RECURSIVE" + _USABLE_ROWS_SQL + ","
+                     + _summary_fold_sql("shard_model", "g", """
 SELECT seq % 64 AS g, row_number() OVER (PARTITION BY seq % 64 ORDER BY seq) AS i,
        1::BIGINT AS m, unit AS ls, list_sum(list_transform(unit, lambda y: y * y)) AS ss,
        0.7 AS t FROM u""") + ","
-                 + _summary_fold_sql("round_one", "g", """
+                     + _summary_fold_sql("round_one", "g", """
 SELECT g // 8 AS g, row_number() OVER (PARTITION BY g // 8 ORDER BY g, subcluster) AS i,
        n AS m, ls, ss, 0.7 AS t FROM shard_model""") + ","
-                 + _summary_fold_sql("round_two", "g", """
+                     + _summary_fold_sql("round_two", "g", """
 SELECT g // 8 AS g, row_number() OVER (PARTITION BY g // 8 ORDER BY g, subcluster) AS i,
-       n AS m, ls, ss, 0.7 AS t FROM round_one""") + """
+       n AS m, ls, ss, 0.7 AS t FROM round_one"""))
+BIRCH_FIT_SQL = _GLOBAL_MODEL_SQL + """
 SELECT subcluster, n, ls, ss,
        sqrt(greatest(0, ss / n - list_sum(list_transform(ls, lambda y: (y / n) * (y / n))))) AS radius
 FROM round_two
-""")
+"""
