@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from textflock.llm.counttree import close_pairs, fine_counts, most_common
+from textflock.llm import jaccard
 from textflock.llm.jaccard import similar_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -67,6 +68,31 @@ def test_repeated_rows_and_empty_table(spark):
     assert similar_documents(docs.limit(0), sketch_bits=12).count() == 0
 
 
+def test_sketch_grows_with_the_text():
+    for size in (0, 1, 100_000_000, 6_000_000_000):
+        assert 2 * size <= 2 ** jaccard.cell_bits(size) <= max(2**16, 4 * size)
+
+
+@pytest.mark.parametrize("texts", [50, 1500])
+def test_unlike_texts_are_left_out_at_any_size(spark, monkeypatch, texts):
+    """Only sets that may have a partner are written and compared, however many others there are."""
+    rng = random.Random(texts)
+    rows = [(i, " ".join(f"w{rng.random()}" for _ in range(150))) for i in range(texts)]
+    rows += [(texts, rows[7][1] + " more"), (texts + 1, rows[7][1])]
+    compared = []
+    links = jaccard._links_between
+    monkeypatch.setattr(jaccard, "_links_between", lambda classes, *rest: compared.extend(r.doc for r in classes.collect()) or links(classes, *rest))
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).where("doc_id != component_id").collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(texts, 7), (texts + 1, 7)]
+    assert sorted(compared) == [7, texts]
+
+
+def test_rows_that_share_an_id_keep_their_own_sets(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(40)) for x in "ab")
+    docs = spark.createDataFrame([(5, a), (5, b), (3, b), (8, a + " x"), (8, a + " x")], "doc_id long, text string")
+    assert sorted(map(tuple, similar_documents(docs).collect())) == [(3, 36, 3), (5, 36, 3), (5, 36, 5), (8, 37, 5), (8, 37, 5)]
+
+
 @pytest.mark.parametrize("n", [2, 7, 8, 9, 70, 300])
 def test_tree_finds_every_pair_within_the_bound(n):
     rng = np.random.default_rng(n)
