@@ -1,8 +1,10 @@
 """Near-duplicate search: exact against brute force, approximate precision and recall."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from textflock.operators import similarity
 from textflock.operators.similarity import approx_similar_pairs, similar_pairs
 from textflock.plans import clustering as CL
 
@@ -86,3 +88,17 @@ def test_split_cells_stay_exact(spark):
         keys = [(r.key, r.doc_a, r.doc_b) for r in got]
         assert len(keys) == len(set(keys))
         assert set(keys) == _brute(points, t)
+
+
+def test_each_vector_of_a_cell_is_sent_once(spark, monkeypatch):
+    def count_rows(min_cosine):
+        def run(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist([{"key": 0, "doc_a": "", "doc_b": "", "cosine": float(batch.num_rows)}],
+                                                 pa.schema([("key", pa.int64()), ("doc_a", pa.string()), ("doc_b", pa.string()), ("cosine", pa.float64())]))
+        return run
+
+    monkeypatch.setattr(similarity, "_verify_kernel", count_rows)
+    points = _planted(n_keys=1, n=2000)
+    df = spark.createDataFrame(points, "k long, d string, v array<double>")
+    assert similar_pairs(df, "k", "d", "v").agg({"cosine": "sum"}).first()[0] == len(points)
