@@ -29,6 +29,7 @@ except ImportError:  # the standard module has no Unicode classes
     _TOKEN = _re.compile(r"[^\W_]+")
 
 HASH_DIM = 384
+MOST_CACHED = 50_000  # tokens of a worker whose hash is kept; texts may hold any number
 
 
 class HashingEncoder:
@@ -45,7 +46,7 @@ class HashingEncoder:
             bucket = int.from_bytes(digest[:4], "big") % self.dim
             sign = 1 if digest[4] & 1 == 0 else -1
             slot = (bucket, sign)
-            if len(self._cache) < 1_000_000:
+            if len(self._cache) < MOST_CACHED:
                 self._cache[token] = slot
         return slot
 
@@ -73,9 +74,10 @@ def embed_column(text: Column, encoder_factory: Callable[[], object] = HashingEn
             vectors = np.asarray(encoder.encode(texts.tolist()), dtype=np.float64)
             if normalize:
                 norms = np.sqrt((vectors * vectors).sum(axis=1))
-                rows = [None if n == 0 else (v / n).astype(dtype) for v, n in zip(vectors, norms)]
+                vectors /= np.where(norms == 0, 1, norms)[:, None]
+                rows = [None if n == 0 else v for v, n in zip(vectors.astype(dtype, copy=False), norms)]
             else:
-                rows = [v.astype(dtype) for v in vectors]
+                rows = list(vectors.astype(dtype))
             yield pd.Series(rows)
 
     return _embed(text)
