@@ -4,10 +4,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from textflock.llm.counttree import close_pairs, fine_counts, most_common
-from textflock.llm import jaccard
+from textflock.llm import jaccard, words as W
+from textflock.llm.components import connected_components
+from textflock.llm.packed import pack
 from textflock.llm.jaccard import similar_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -114,3 +117,27 @@ def test_fine_counts_bound_what_sets_share():
         assert most_common(fine_counts(a), fine_counts(a)) == n
     unlike = [fine_counts(x) for x in np.split(pool[:20_000], 2)]
     assert most_common(*unlike) < 0.85 * 10_000
+
+
+def test_near_copies_meet_in_few_pairs(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(300):  # made-up variants of one text; not every two of them link
+        words = [f"w{k}" for k in range(150)]
+        for k in rng.sample(range(150), rng.randint(1, 3)):
+            words[k] = f"w{rng.randint(0, 149)}"
+        rows.append((i, " ".join(words)))
+    found = [np.array(x) for x in W.shingle_sets(pa.array([text for _, text in rows]), 5)]
+    classes = spark.createDataFrame([(i, len(x), pack(x)) for (i, _), x in zip(rows, found)], "doc long, n long, shared binary")
+    links = [(r.a, r.b) for r in jaccard._links_between(classes, 75, 20).collect()]
+    alike = lambda a, b: 100 * len(np.intersect1d(found[a], found[b])) >= 75 * len(np.union1d(found[a], found[b]))
+    every = [(a, b) for b in range(300) for a in range(b) if alike(a, b)]
+    groups = lambda pairs: {(r.id, r.component_id) for r in connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
+    assert all(alike(*x) for x in links) and groups(links) == groups(every)
+    assert len(links) < 4 * 300 < len(every)
+
+
+def test_bitmap_holds_the_wanted_numbers(spark):
+    wanted = {0, 7, 8, 32767, 32768, 65535, 131071}
+    bits = np.unpackbits(jaccard._bitmap(spark.createDataFrame([(x,) for x in wanted], "cell long"), 1 << 17), bitorder="little")
+    assert set(np.flatnonzero(bits).tolist()) == wanted
