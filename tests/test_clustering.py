@@ -9,6 +9,7 @@ from tests.brute import fold, sq
 from tests.helpers import assert_same, duck
 from textflock.operators.assign import nearest_centroid, update_labels
 from textflock.plans import clustering as CL
+from textflock.plans.monitoring import nearest_other_centroid
 from textflock.plans.vectors import usable_vectors
 from textflock.sources.tables import read_table
 
@@ -159,3 +160,20 @@ def test_points_out_of_reach_are_not_scored_again(spark):
     points = spark.createDataFrame([(0, "near its own", [1.0], 0, 0.25), (0, "between", [6.0], 0, 36.0)], "k int, id string, v array<double>, c long, sq_dist double")
     found = update_labels(points, centroids, ["k"], vector="v", centroid_id="c", centroid="at", changed="changed").collect()
     assert {r.id: (r.c, r.sq_dist) for r in found} == {"near its own": (0, 0.25), "between": (1, 16.0)}
+
+
+def test_nearest_other_centroid(spark):
+    rng = np.random.default_rng(12)
+    cents, own = rng.standard_normal((40, 5)), rng.integers(0, 40, 200)
+    x = cents[own] + 0.1 * rng.standard_normal((200, 5))
+    model = spark.createDataFrame([(1, i, c.tolist()) for i, c in enumerate(cents)] + [(2, 3, [0.0] * 5)], "feed_id long, subcluster long, centroid array<double>")
+    rows = [(i, 1, int(k), v.tolist()) for i, (k, v) in enumerate(zip(own, x))] + [(900, 2, 3, [1.0] * 5)]
+    points = spark.createDataFrame(rows, "p long, feed_id long, subcluster long, vector array<double>")
+    gaps = np.linalg.norm(x[:, None] - cents[None], axis=2)
+    gaps[np.arange(200), own] = np.inf
+    got = {r.p: r.other for r in nearest_other_centroid(points, model, "p").collect()}
+    assert sorted(got) == list(range(200)) and np.allclose([got[i] for i in range(200)], gaps.min(1))
+    other = dict(vector="vector", centroid_id="subcluster", centroid="centroid", id_name="other", other_than="subcluster")
+    for size in (64 << 20, 1000):  # one block of centroids, and several
+        found = nearest_centroid(points, model, ["feed_id"], block_bytes=size, **other).collect()
+        assert {r.p: r.other for r in found} == dict(enumerate(gaps.argmin(1).tolist()))

@@ -56,17 +56,11 @@ def nearest_other_centroid(points: DataFrame, model: DataFrame, point_id: str) -
     """``point_id, other``: each point's distance to the nearest centroid of its feed but its own.
 
     ``points`` has ``feed_id, subcluster, vector``, ``model`` has ``feed_id, subcluster, centroid``.
-    Two different numbers differ in some binary digit.  So for each digit the nearest centroid
-    is sought among those that differ from the point's own there, and the least of these counts.
+    Points of a feed with one centroid are left out.
     """
-    digits = int(model.agg(F.max("subcluster")).first()[0] or 0).bit_length()
-    if not digits:
-        return points.select(point_id, F.lit(None).cast("double").alias("other")).limit(0)
-    by_digit = lambda rows: rows.withColumn("_digit", F.explode(F.sequence(F.lit(0), F.lit(digits - 1))))
-    points = by_digit(points).withColumn("_side", F.expr("1 - (shiftright(subcluster, _digit) & 1)"))
-    model = by_digit(model).withColumn("_side", F.expr("shiftright(subcluster, _digit) & 1"))
-    found = A.nearest_centroid(points.drop("subcluster"), model, ["feed_id", "_digit", "_side"], vector="vector", centroid_id="subcluster", centroid="centroid")
-    return found.groupBy(point_id).agg(F.sqrt(F.min("sq_dist")).alias("other"))
+    found = A.nearest_centroid(points, model, ["feed_id"], vector="vector", centroid_id="subcluster", centroid="centroid",
+                               id_name="_nearest", other_than="subcluster")
+    return found.select(point_id, F.sqrt("sq_dist").alias("other"))
 
 
 def cluster_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +71,7 @@ def cluster_quality(spark: SparkSession, root: str) -> DataFrame:
     where clusters are clear, below 0 where documents lie nearer to another one.
     """
     model = materialize(birch_fit_keyed(spark, root).select("feed_id", "subcluster", V.centroid().alias("centroid")), "feed-model")
-    labels = assign_clusters(spark, root).select("doc_uuid", "feed_id", "subcluster", F.sqrt("sq_dist").alias("own"))
+    labels = assign_clusters(spark, root, model=model).select("doc_uuid", "feed_id", "subcluster", F.sqrt("sq_dist").alias("own"))
     documents = materialize(labels.join(latest_documents(spark, root).select("doc_uuid", F.col("unit").alias("vector")), "doc_uuid"), "labelled-documents")
     a, b = F.col("own"), F.col("other")
     scored = documents.drop("vector").join(nearest_other_centroid(documents.drop("own"), model, "doc_uuid"), "doc_uuid", "left")
