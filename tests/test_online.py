@@ -215,3 +215,24 @@ def test_days_do_not_follow_the_session_time_zone(spark, root):
         assert read() == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_documents_that_come_once_are_not_shuffled(spark, tmp_path):
+    # made-up documents; two of the second batch were there before, and one comes twice in it
+    from textflock.streaming.online_global import upsert_docs
+    document = lambda i, seq, text: (f"d{i}", seq, text, [float(seq)] * 64)
+    batch = lambda rows: spark.createDataFrame(rows, "doc_uuid string, seq long, text string, unit array<double>")
+    upsert_docs(None, batch([document(i, i, "old") for i in range(2000)])).withColumns(
+        {"subcluster": F.lit(7).cast("long"), "sq_dist": F.lit(0.5)}).write.parquet(str(tmp_path / "docs"))
+    again = [document(3, 5000, "new"), document(4, 5001, "new"), document(9000, 5002, "first"), document(9000, 5003, "new")]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 64 << 10)
+    try:
+        docs = upsert_docs(spark.read.parquet(str(tmp_path / "docs")), batch(again))
+        got = {r.doc_uuid: (r.first_seq, r.last_seq, r.text, r.unit[0], r.subcluster) for r in docs.collect()}
+        assert "SortMergeJoin" not in docs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    want = {f"d{i}": (i, i, "old", float(i), 7) for i in range(2000)}
+    want |= {"d3": (3, 5000, "new", 5000.0, None), "d4": (4, 5001, "new", 5001.0, None), "d9000": (5002, 5003, "new", 5003.0, None)}
+    assert got == want
