@@ -102,3 +102,11 @@ def test_each_vector_of_a_cell_is_sent_once(spark, monkeypatch):
     points = _planted(n_keys=1, n=2000)
     df = spark.createDataFrame(points, "k long, d string, v array<double>")
     assert similar_pairs(df, "k", "d", "v").agg({"cosine": "sum"}).first()[0] == len(points)
+
+
+def test_buckets_hold_short_vectors():
+    points = _planted(n_keys=1, n=100, dim=64)
+    batch = pa.RecordBatch.from_pydict({"key": [0] * len(points), "doc": [p[1] for p in points], "vec": [p[2] for p in points], "bits": [8] * len(points)})
+    (rows,) = similarity._band_kernel(64, 0.98, 0.99, 17)(iter([batch]))
+    assert rows.num_rows > len(points)
+    assert rows.column("vec").nbytes < rows.num_rows * 64 * 3  # in whole numbers of 8 bytes it would be 64 * 8
