@@ -1,13 +1,14 @@
 """Clustering jobs against plain-Python folds and reference SQL."""
 
 import math
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tests.brute import fold, sq
 from tests.helpers import assert_same, duck
-from textflock.operators.assign import nearest_centroid, update_labels
+from textflock.operators.assign import exact_best, nearest_centroid, update_labels
 from textflock.plans import clustering as CL
 from textflock.plans.monitoring import nearest_other_centroid
 from textflock.plans.vectors import usable_vectors
@@ -177,3 +178,18 @@ def test_nearest_other_centroid(spark):
     for size in (64 << 20, 1000):  # one block of centroids, and several
         found = nearest_centroid(points, model, ["feed_id"], block_bytes=size, **other).collect()
         assert {r.p: r.other for r in found} == dict(enumerate(gaps.argmin(1).tolist()))
+
+
+def test_memory_of_scoring_does_not_grow_with_centroids():
+    rng = np.random.default_rng(5)
+    points, peaks = rng.normal(size=(8000, 8)), []
+    for k in (400, 4000):
+        centroids = rng.normal(size=(k, 8))
+        tracemalloc.start()
+        found, distance = exact_best(points, centroids, np.arange(k))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        every = np.stack([((centroids - x) ** 2).sum(1) for x in points[::50]])
+        assert (found[::50] == every.argmin(1)).all()
+        assert np.allclose(distance[::50], every.min(1))
+    assert peaks[1] < 1.5 * peaks[0] < 64 << 20
