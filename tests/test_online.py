@@ -236,3 +236,19 @@ def test_documents_that_come_once_are_not_shuffled(spark, tmp_path):
     want = {f"d{i}": (i, i, "old", float(i), 7) for i in range(2000)}
     want |= {"d3": (3, 5000, "new", 5000.0, None), "d4": (4, 5001, "new", 5001.0, None), "d9000": (5002, 5003, "new", 5003.0, None)}
     assert got == want
+
+
+def test_long_repeated_ids_do_not_shuffle_other_documents(spark, tmp_path):
+    from textflock.streaming.online_global import upsert_docs
+    rows = spark.range(4000).select(F.sha2(F.col("id").cast("string"), 512).alias("doc_uuid"), F.col("id").alias("seq"),
+                        F.lit("t").alias("text"), F.array(F.col("id").cast("double")).alias("unit"))
+    upsert_docs(None, rows).write.parquet(str(tmp_path / "docs"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 64 << 10)
+    try:
+        docs = upsert_docs(spark.read.parquet(str(tmp_path / "docs")), rows.where("seq < 1000").withColumn("seq", F.col("seq") + 4000))
+        got = sorted((r.first_seq, r.last_seq) for r in docs.collect())
+        assert "SortMergeJoin" not in docs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got == [(i, i + 4000 if i < 1000 else i) for i in range(4000)]
